@@ -145,6 +145,26 @@ class RunningLast(ScanAgg):
         return F.coalesce(r, p)
 
 
+@dataclass
+class RunningConcat(ScanAgg):
+    """Concatenation of the string values so far, in order (nulls skipped)."""
+    out: str
+    value: Column
+
+    def bucket_agg(self, order):
+        items = F.array_sort(F.collect_list(F.struct(order.alias("o"), self.value.alias("v"))))
+        return F.array_join(F.transform(items, lambda x: x["v"]), "")
+
+    def prefix(self, s, w_prev):
+        return F.array_join(F.collect_list(s).over(w_prev), "")
+
+    def running(self, w_run, w_rank):
+        return F.array_join(F.collect_list(self.value).over(w_run), "")
+
+    def combine(self, p, r):
+        return F.concat(F.coalesce(p, F.lit("")), F.coalesce(r, F.lit("")))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other (a null key is a

@@ -142,7 +142,9 @@ def session_snapshots(sessions: DataFrame, keys: list[str], order: list[str], si
                       right: str = "R") -> DataFrame:
     """Running per-session state at every arrival: rows per side so far, sum of
     ``n`` so far and the session's first time. Runs as a bucketed scan keyed by
-    (key, session), so a long session is still split over tasks."""
+    (key, session), so a long session is still split over tasks. ``order``
+    should be ``["session_pos"]``, which is unique inside a session even for
+    repeated rows."""
     aggs = [RunningSum("left_so_far", F.when(F.col(side) == left, 1).otherwise(0)),
             RunningSum("right_so_far", F.when(F.col(side) == right, 1).otherwise(0)),
             RunningFirst("first_ts", F.col(ts))]

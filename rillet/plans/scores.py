@@ -72,8 +72,8 @@ _NUMBERED = ("(SELECT *, row_number() OVER (PARTITION BY key ORDER BY arrival_ts
              "count(*) OVER (PARTITION BY key) AS total FROM score_records)")
 
 COUNT_WINDOW_REDUCE_SQL = f"""
-SELECT key, (rn - 1) // 2 AS window_no, arg_min({'g': grp, 'n': name}, rn).g AS grp,
-       arg_min({'g': grp, 'n': name}, rn).n AS name, CAST(sum(score) AS BIGINT) AS score_sum
+SELECT key, (rn - 1) // 2 AS window_no, arg_min({{'g': grp, 'n': name}}, rn).g AS grp,
+       arg_min({{'g': grp, 'n': name}}, rn).n AS name, CAST(sum(score) AS BIGINT) AS score_sum
 FROM {_NUMBERED} GROUP BY key, (rn - 1) // 2 HAVING count(*) = 2
 """
 
