@@ -177,11 +177,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                 aggs: list[ScanAgg]) -> DataFrame:
+                 aggs: list[ScanAgg], copy_out: str | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. a time bucket of the
-    leading order column). Rows tied on the whole order must be exact copies.
+    leading order column). Rows tied on the whole order must be exact copies;
+    they take consecutive places in some order, and ``copy_out`` (if given)
+    names a column holding each copy's 0-based place among its copies, in the
+    order the aggregates saw them, so later steps can keep that order.
     Returns ``df``'s columns plus one column per aggregate.
     """
     cols = [c for c in df.columns if c != BUCKET]
@@ -197,12 +200,14 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     joined = null_safe_join(base, prefixes, part)
     w_rank = Window.partitionBy(*part).orderBy(*order)
     w_run = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = [(F.row_number().over(w_rank) - F.rank().over(w_rank)).cast("long").alias(copy_out)] \
+        if copy_out else []
     out = joined.select(
-        *cols, BUCKET,
+        *cols, BUCKET, *extra,
         *[a.running(w_run, w_rank).alias(f"_r{i}") for i, a in enumerate(aggs)],
         *[f"_p{i}" for i in range(len(aggs))])
     return out.select(
-        *cols, BUCKET,
+        *cols, BUCKET, *([copy_out] if copy_out else []),
         *[a.combine(F.col(f"_p{i}"), F.col(f"_r{i}")).alias(a.out) for i, a in enumerate(aggs)])
 
 
