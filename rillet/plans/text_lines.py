@@ -21,10 +21,66 @@ from rillet.sources.tables import read_table
 LINE_ORDER = ["arrival_ts", "line_id"]
 DEFAULT_BUCKET_SECONDS = 600
 
+# Reference SQL (DuckDB): tokens of every line, split on single spaces.
+_TOKENS_EXPR = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+                "ELSE string_split(rtrim(line, ' '), ' ') END")
+LINE_TOKENS_SQL = f"""
+SELECT line_id, channel, arrival_ts, copy, unnest({_TOKENS_EXPR}) AS word,
+       CAST(generate_subscripts({_TOKENS_EXPR}, 1) - 1 AS INTEGER) AS token_pos
+FROM (SELECT *, row_number() OVER (PARTITION BY line_id) AS copy FROM text_lines)
+"""
+
+WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM ({LINE_TOKENS_SQL}) GROUP BY word"
+
+WORD_TOTALS_BY_CHANNEL_SQL = f"""
+SELECT channel, word, count(*) AS cnt FROM ({LINE_TOKENS_SQL}) GROUP BY channel, word
+"""
+
+WORD_RUNNING_COUNTS_SQL = f"""
+SELECT line_id, token_pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY arrival_ts, line_id, copy, token_pos) AS running_count
+FROM ({LINE_TOKENS_SQL})
+"""
+
+REPEATED_WORDS_SQL = f"SELECT * FROM ({WORD_RUNNING_COUNTS_SQL}) WHERE running_count > 1"
+
+TOKEN_PAIRS_SQL = f"SELECT line_id, token_pos, word, 1 AS one FROM ({LINE_TOKENS_SQL})"
+
+FIRST_WORD_OCCURRENCES_SQL = f"""
+SELECT word, f.line_id, f.token_pos, f.channel, f.arrival_ts, total FROM (
+  SELECT word, arg_min({{'line_id': line_id, 'token_pos': token_pos, 'channel': channel,
+                         'arrival_ts': arrival_ts}}, {{'a': arrival_ts, 'l': line_id, 'p': token_pos}}) AS f,
+         count(*) AS total
+  FROM ({LINE_TOKENS_SQL}) GROUP BY word)
+"""
+
+CHANNEL_ACTIVITY_SQL = f"""
+WITH stats AS (
+  SELECT channel, count(*) AS lines, count(DISTINCT line_id) AS distinct_lines,
+         CAST(sum(len({_TOKENS_EXPR})) AS BIGINT) AS tokens,
+         count(*) FILTER (WHERE rtrim(line, ' ') = '') AS blank_lines,
+         min(arrival_ts) AS first_ts, max(arrival_ts) AS last_ts
+  FROM text_lines GROUP BY channel)
+SELECT coalesce(s.channel, c.channel) AS channel, c.channel IS NOT NULL AS listed, c.label, c.slot,
+       coalesce(s.lines, 0) AS lines, coalesce(s.distinct_lines, 0) AS distinct_lines,
+       coalesce(s.tokens, 0) AS tokens, coalesce(s.blank_lines, 0) AS blank_lines, s.first_ts, s.last_ts
+FROM stats s FULL OUTER JOIN channels c ON s.channel = c.channel
+"""
+
+WORD_TOTALS_TEXT_EXPORT_SQL = f"SELECT word || chr(9) || cnt AS value FROM ({WORD_TOTALS_SQL})"
+
+RUNNING_COUNTS_TEXT_EXPORT_SQL = f"""
+SELECT word || chr(9) || running_count AS value FROM ({WORD_RUNNING_COUNTS_SQL})
+"""
+
+ROUTE_LINES_BY_CHANNEL_SLOT_SQL = """
+SELECT t.line_id, t.channel, c.slot, t.line FROM text_lines t JOIN channels c USING (channel)
+"""
+
 
 def line_tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(line_id, token_pos, word, ...) for every token of every line."""
-    keep = keep or ["line_id", "arrival_ts"]
+    keep = ["line_id", "arrival_ts"] if keep is None else keep
     return explode_tokens(lines, "line", keep)
 
 
