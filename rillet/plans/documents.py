@@ -8,6 +8,29 @@ from pyspark.sql import functions as F
 from rillet.operators.words import explode_lines, explode_tokens, running_word_count, word_totals
 from rillet.sources.tables import read_table
 
+# Reference SQL (DuckDB): documents split into lines, lines into words.
+DOCUMENT_LINES_SQL = """
+SELECT doc_id, CAST(generate_subscripts(string_split(text, chr(10)), 1) - 1 AS INTEGER) AS line_no,
+       unnest(string_split(text, chr(10))) AS line
+FROM documents WHERE text IS NOT NULL
+"""
+
+_DOC_TOKENS_EXPR = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+                    "ELSE string_split(rtrim(line, ' '), ' ') END")
+DOCUMENT_TOKENS_SQL = f"""
+SELECT doc_id, line_no, CAST(generate_subscripts({_DOC_TOKENS_EXPR}, 1) - 1 AS INTEGER) AS token_no,
+       unnest({_DOC_TOKENS_EXPR}) AS word
+FROM ({DOCUMENT_LINES_SQL})
+"""
+
+WORD_COUNT_DOCUMENTS_SQL = f"SELECT word, count(*) AS cnt FROM ({DOCUMENT_TOKENS_SQL}) GROUP BY word"
+
+DOCUMENT_WORD_RUNNING_COUNT_SQL = f"""
+SELECT doc_id, line_no, token_no, word,
+       row_number() OVER (PARTITION BY word ORDER BY doc_id, line_no, token_no) AS running_count
+FROM ({DOCUMENT_TOKENS_SQL})
+"""
+
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document split into its line-feed-delimited lines, numbered from 0."""

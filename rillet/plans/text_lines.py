@@ -215,3 +215,14 @@ def route_lines_by_channel_slot(spark: SparkSession, data_dir: str, out_dir: str
         .write.mode("errorifexists").parquet(f"{path}/routed")
     lines.join(directory, "channel", "left_anti").write.mode("errorifexists").parquet(f"{path}/rejected")
     return spark.read.parquet(f"{path}/routed").select("line_id", "channel", "slot", "line")
+
+
+def word_totals_custom_format(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              format_class: str = "rillet.sinks.output_format.DelimitedTextFormat"
+                              ) -> DataFrame:
+    """Write word totals through a user-supplied output format (configure,
+    open per task, write per record, close) and return the records read back."""
+    from rillet.sinks.output_format import write_with_format
+    path = out_dir or run_dir(spark, "custom-format")
+    write_with_format(word_totals(spark, data_dir), path, format_class)
+    return read_text_records(spark, path)
