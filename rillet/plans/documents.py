@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.words import explode_lines, explode_tokens, running_word_count, word_totals
+from rillet.operators.scan import RowCount, ordered_scan
+from rillet.operators.words import explode_lines, explode_tokens, word_totals
 from rillet.sources.tables import read_table
 
 # Reference SQL (DuckDB): documents split into lines, lines into words.
@@ -54,8 +55,11 @@ def document_word_running_count(spark: SparkSession, data_dir: str,
                                 docs_per_bucket: int = 1000) -> DataFrame:
     """Running count of each word in (doc_id, line_no, token_no) order, one row
     per occurrence. Documents are grouped in id ranges so a frequent word is
-    counted in many tasks, then offset by the counts of earlier ranges."""
+    counted in many tasks, then offset by the counts of earlier ranges.
+    Document ids are unique, so the order has no ties and a plain row count
+    per (word, range) suffices."""
     tokens = document_tokens(spark, data_dir)
     bucket = F.floor(F.col("doc_id") / F.lit(docs_per_bucket)).cast("long")
-    out = running_word_count(tokens, ["doc_id", "line_no"], "token_no", bucket)
+    out = ordered_scan(tokens, ["word"], ["doc_id", "line_no", "token_no"], bucket,
+                       [RowCount("running_count")])
     return out.select("doc_id", "line_no", F.col("token_no").cast("int"), "word", "running_count")

@@ -12,11 +12,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
     """Batch scan of ``<base_dir>/<name>.parquet``; selecting ``columns`` here
-    lets the scan read only those."""
+    lets the scan read only those. With ``spread``, a table stored in fewer
+    splits than the cluster has cores (a small file, one row group) is
+    redistributed first, so per-row work after the scan is not left to one
+    task; a large table keeps its scan splits and pays no shuffle."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the input has
+    fewer partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
