@@ -42,5 +42,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(base_dir, name)
     if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(path)
     return reader.parquet(base_dir)

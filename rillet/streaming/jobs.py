@@ -44,21 +44,22 @@ def run_until_caught_up(writer: DataStreamWriter, timeout: float = DEFAULT_TIMEO
         raise RuntimeError(str(q.exception()))
 
 
-def _line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = stream_table(spark, data_dir, "text_lines").select("line_id", "arrival_ts", "line")
+def _line_tokens(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    lines = stream_table(spark, data_dir, "text_lines", files_per_batch).select("line_id", "arrival_ts", "line")
     return explode_tokens(lines, "line", ["line_id", "arrival_ts"])
 
 
-def _running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = _line_tokens(spark, data_dir)
+def _running_word_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    tokens = _line_tokens(spark, data_dir, files_per_batch)
     return running_count_stream(tokens, "word", ["arrival_ts", "line_id"], "token_pos")
 
 
-def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Lines read as a stream of appended files, split into words; each word's
     running count at every occurrence is appended to a result table."""
     path = out_dir or run_dir(spark, "socket-word-count")
-    counted = _running_word_counts(spark, data_dir).select(
+    counted = _running_word_counts(spark, data_dir, files_per_batch).select(
         "line_id", F.col("token_pos").cast("int").alias("token_pos"), "word", "running_count")
     run_until_caught_up(counted.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
@@ -89,13 +90,14 @@ def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str |
         "word", "running_count", F.col("batch_id").cast("long"), "processed_ts", "watermark")
 
 
-def stream_word_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_word_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Word totals maintained as lines stream in. Each micro-batch upserts the
     totals that changed: they are written under the batch's id (a replayed
     batch overwrites its own folder), and the table's current value of a word
     is its row from the latest batch."""
     path = out_dir or run_dir(spark, "stream-word-totals")
-    totals = _line_tokens(spark, data_dir).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = _line_tokens(spark, data_dir, files_per_batch).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/totals/batch_id={batch_id}")
@@ -111,11 +113,12 @@ def current_totals(spark: SparkSession, table: str) -> DataFrame:
         F.max_by("cnt", "batch_id").alias("cnt"))
 
 
-def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Per-key running score totals kept in streaming state, one output row per
     record, appended to a result table."""
     path = out_dir or run_dir(spark, "stream-rolling-sum")
-    scores = stream_table(spark, data_dir, "score_records").select(
+    scores = stream_table(spark, data_dir, "score_records", files_per_batch).select(
         "seq", "arrival_ts", "grp", "key", "name", "score")
     rolled = rolling_sum_stream(scores, "key", ["arrival_ts", "seq"], "score", ["grp", "name"])
     out = rolled.select("seq", "key", "running_rows", F.col("first_grp").alias("grp"),
