@@ -199,3 +199,26 @@ def source_watermark_word_count(spark: SparkSession, data_dir: str, out_dir: str
     producers declared."""
     from rillet.plans.stamped import source_watermark_tokens
     return _stamped_watermark_job(spark, data_dir, source_watermark_tokens, "source-watermark", out_dir)
+
+
+def stream_session_join_event_time(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   gap_seconds: float = 10, allowed_delay: str = "1 minute",
+                                   files_per_batch: int | None = None) -> DataFrame:
+    """Session join of the two word feeds on a stream with an event-time
+    watermark (``allowed_delay`` behind the latest arrival). Rows older than
+    the watermark are dropped; a session's pairs are appended once the
+    watermark passes its end, so sessions still open when the input stops are
+    not emitted."""
+    from rillet.streaming.state import session_join_stream
+    path = out_dir or run_dir(spark, "stream-session-join")
+    feeds = stream_table(spark, data_dir, "feed_words", files_per_batch).select(
+        "seq", "side", "word", "n", "arrival_ts", F.unix_micros("arrival_ts").alias("_us")
+    ).withWatermark("arrival_ts", allowed_delay)
+    joined = session_join_stream(feeds, "word", "_us", ["_us", "seq"], "side", "seq",
+                                 int(gap_seconds * 1_000_000))
+    out = joined.select("word", "session_no", "left_pos", "right_pos",
+                        F.col("left_id").alias("left_seq"), F.col("right_id").alias("right_seq"),
+                        F.concat("word", F.lit("=="), "word").alias("pair_text"))
+    run_until_caught_up(out.writeStream.format("parquet").outputMode("append")
+                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/result")

@@ -82,3 +82,59 @@ def rolling_sum_stream(stream: DataFrame, key: str, order: list[str], value: str
 
     return stream.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def session_join_stream(stream: DataFrame, key: str, us: str, order: list[str], side: str,
+                        id_col: str, gap_us: int, left: str = "L", right: str = "R") -> DataFrame:
+    """Session join on a stream with event-time timeouts.
+
+    State per key: the open session's number, last time and its left and right
+    rows (position, id). ``us`` is the row's event time in epoch microseconds.
+    A row more than ``gap_us`` after the session's last
+    row closes it; a session also closes when the watermark passes its last
+    time plus the gap. A closed session emits every (left, right) pair once.
+    Rows older than the current watermark are dropped as late.
+    """
+    import json
+
+    out_schema = (f"{key} string, session_no long, left_pos long, right_pos long, "
+                  "left_id long, right_id long")
+    state_schema = "session_no long, rows long, last_us long, lefts string, rights string"
+
+    def pairs(k, session_no, lefts, rights):
+        if not lefts or not rights:
+            return None
+        rows = [(k, session_no, lp, rp, li, ri) for lp, li in lefts for rp, ri in rights]
+        return pd.DataFrame(rows, columns=[key, "session_no", "left_pos", "right_pos", "left_id", "right_id"])
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        word = k[0]
+        if state.exists:
+            session_no, rows, last_us, lefts, rights = state.get
+            lefts, rights = json.loads(lefts), json.loads(rights)
+        else:
+            session_no, rows, last_us, lefts, rights = 0, 0, None, [], []
+        if state.hasTimedOut:
+            out = pairs(word, session_no, lefts, rights)
+            if out is not None:
+                yield out
+            state.update((session_no, 0, None, "[]", "[]"))
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        watermark = state.getCurrentWatermarkMs()
+        pdf = pdf[pdf[us] >= watermark * 1000].sort_values(order, kind="mergesort")
+        for _, r in pdf.iterrows():
+            if last_us is None or rows == 0 or r[us] - last_us > gap_us:
+                out = pairs(word, session_no, lefts, rights) if rows else None
+                if out is not None:
+                    yield out
+                session_no, rows, lefts, rights = session_no + 1, 0, [], []
+            rows += 1
+            last_us = int(r[us])
+            (lefts if r[side] == left else rights if r[side] == right else []).append((rows, int(r[id_col])))
+        state.update((session_no, rows, last_us, json.dumps(lefts), json.dumps(rights)))
+        if last_us is not None and rows:
+            state.setTimeoutTimestamp((last_us + gap_us) // 1000 + 1)
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

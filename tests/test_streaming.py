@@ -7,7 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from rillet.plans import scores, text_lines
+from rillet.plans import feeds, scores, text_lines
 from rillet.streaming import jobs
 
 
@@ -59,3 +59,8 @@ def test_rolling_sum_stream_equals_batch(spark, split_dir, tmp_path):
     got = jobs.stream_rolling_score_sum(spark, split_dir, out_dir=str(tmp_path / "rs"), files_per_batch=1)
     assert rows(got.select("seq", "key", "running_rows", "grp", "name", "running_sum")) == \
         rows(scores.rolling_score_sum(spark, split_dir))
+
+
+def test_event_time_session_join_equals_batch_on_one_file(spark, odd_dir, tmp_path):
+    got = jobs.stream_session_join_event_time(spark, odd_dir, out_dir=str(tmp_path / "sj"))
+    assert rows(got) == rows(feeds.session_join(spark, odd_dir))
