@@ -54,27 +54,83 @@ def _running_word_counts(spark: SparkSession, data_dir: str, files_per_batch: in
     return running_count_stream(tokens, "word", ["arrival_ts", "line_id"], "token_pos")
 
 
+def incremental_running_counts(spark: SparkSession, data_dir: str, path: str, write_batch,
+                               files_per_batch: int | None = None,
+                               bucket_seconds: float = 600) -> None:
+    """Per-occurrence running word counts over lines read as a stream, one
+    micro-batch at a time with the batch operators.
+
+    Each batch's counts start from a snapshot of word totals kept as a table
+    (``state/batch_id=<n>``, one row per word); the batch's own running counts
+    come from the bucketed scan, are offset by the previous totals (a join on
+    word) and handed to ``write_batch(df, batch_id)``; then the next snapshot
+    is written. Everything a batch writes sits under its id and is overwritten
+    when a batch is replayed after a failure, so restarts neither lose nor
+    double-count lines.
+    """
+    from pyspark.errors import AnalysisException
+
+    from rillet.operators.words import running_word_count
+    from rillet.functions.timefn import time_bucket
+
+    schema = "word string, cnt long"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ss = batch.sparkSession
+        tokens = explode_tokens(batch, "line", ["line_id", "arrival_ts"])
+        local = running_word_count(tokens, ["arrival_ts", "line_id"], "token_pos",
+                                   time_bucket(F.unix_micros("arrival_ts"), bucket_seconds))
+        if batch_id == 0:
+            prev = ss.createDataFrame([], schema)
+        else:
+            try:
+                prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}")
+            except AnalysisException:
+                prev = ss.createDataFrame([], schema)
+        local = local.persist()
+        try:
+            counted = local.join(prev, "word", "left").select(
+                "line_id", F.col("token_pos").cast("int").alias("token_pos"), "word",
+                (F.col("running_count") + F.coalesce("cnt", F.lit(0))).alias("running_count"))
+            write_batch(counted, batch_id)
+            batch_totals = local.groupBy("word").agg(F.max("running_count").alias("_b"))
+            prev.join(batch_totals, "word", "full_outer").select(
+                "word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("cnt")) \
+                .write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        finally:
+            local.unpersist()
+
+    lines = stream_table(spark, data_dir, "text_lines", files_per_batch).select("line_id", "arrival_ts", "line")
+    run_until_caught_up(lines.writeStream.foreachBatch(process)
+                        .option("checkpointLocation", f"{path}/checkpoint"))
+
+
 def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Lines read as a stream of appended files, split into words; each word's
     running count at every occurrence is appended to a result table."""
     path = out_dir or run_dir(spark, "socket-word-count")
-    counted = _running_word_counts(spark, data_dir, files_per_batch).select(
-        "line_id", F.col("token_pos").cast("int").alias("token_pos"), "word", "running_count")
-    run_until_caught_up(counted.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{path}/result/batch_id={batch_id}")
+
+    incremental_running_counts(spark, data_dir, path, write, files_per_batch)
     return spark.read.parquet(f"{path}/result").select("line_id", "token_pos", "word", "running_count")
 
 
-def word_count_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Every running word-count update written as a ``word<TAB>count`` text
-    record by the streaming text sink (one file per task and batch)."""
+    record (Spark's text writer: one file opened and closed per task), one
+    folder per micro-batch."""
     path = out_dir or run_dir(spark, "word-count-export")
-    records = _running_word_counts(spark, data_dir).select(
-        F.concat_ws("\t", "word", F.col("running_count").cast("string")).alias("value"))
-    run_until_caught_up(records.writeStream.format("text").outputMode("append").option("lineSep", "\n")
-                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
-    return read_text_records(spark, f"{path}/result")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.select(F.concat_ws("\t", "word", F.col("running_count").cast("string")).alias("value")) \
+            .write.mode("overwrite").option("lineSep", "\n").text(f"{path}/result/batch_id={batch_id}")
+
+    incremental_running_counts(spark, data_dir, path, write, files_per_batch)
+    return read_text_records(spark, f"{path}/result").select("value")
 
 
 def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
