@@ -278,3 +278,43 @@ def stream_session_join_event_time(spark: SparkSession, data_dir: str, out_dir:
     run_until_caught_up(out.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/result")
+
+
+def _score_windows(spark: SparkSession, data_dir: str, path: str, size: int,
+                   files_per_batch: int | None) -> DataFrame:
+    """Complete per-key count windows of the score records, computed on a
+    stream with the open window held in state, written to a result table."""
+    from rillet.streaming.state import count_window_stream
+    scores = stream_table(spark, data_dir, "score_records", files_per_batch).select(
+        "seq", F.unix_micros("arrival_ts").alias("_us"), "grp", "key", "name", "score")
+    windows = count_window_stream(scores, "key", "_us", "seq", size)
+    run_until_caught_up(windows.writeStream.format("parquet").outputMode("append")
+                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/result")
+
+
+def count_window_reduce(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Per key, every ``size`` consecutive records: the first record's grp and
+    name and the score sum (streaming; incomplete windows wait in state)."""
+    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-reduce"), size, files_per_batch)
+    return w.select("key", "window_no", "grp", "name", "score_sum")
+
+
+def count_window_aggregate(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Per key, each window's names newest first (tab after each) and the score
+    sum from 0 (streaming)."""
+    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-aggregate"), size,
+                       files_per_batch)
+    return w.select("key", "window_no", "names", F.coalesce("score_sum", F.lit(0)).cast("long").alias("score_sum"))
+
+
+def count_window_process(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Per key, each window reported as text with its count and integer
+    average (streaming)."""
+    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-process"), size, files_per_batch)
+    return w.select("key", "window_no", "cnt", "avg",
+                    F.concat(F.lit("Window:GlobalWindow count:"), F.col("cnt").cast("string"), F.lit(" avg:"),
+                             F.coalesce(F.col("avg").cast("string"), F.lit("null"))).alias("report"))

@@ -64,3 +64,10 @@ def test_rolling_sum_stream_equals_batch(spark, split_dir, tmp_path):
 def test_event_time_session_join_equals_batch_on_one_file(spark, odd_dir, tmp_path):
     got = jobs.stream_session_join_event_time(spark, odd_dir, out_dir=str(tmp_path / "sj"))
     assert rows(got) == rows(feeds.session_join(spark, odd_dir))
+
+
+def test_count_windows_stream_equal_batch_across_batches(spark, split_dir, tmp_path):
+    got = jobs.count_window_process(spark, split_dir, out_dir=str(tmp_path / "cw"), files_per_batch=1)
+    assert rows(got) == rows(scores.count_window_process(spark, split_dir))
+    got = jobs.count_window_aggregate(spark, split_dir, size=3, out_dir=str(tmp_path / "cw3"), files_per_batch=1)
+    assert rows(got) == rows(scores.count_window_aggregate(spark, split_dir, size=3))
