@@ -20,7 +20,7 @@ from rillet.sinks.callback import RecordContextSink
 from rillet.sinks.files import read_text_records
 from rillet.sources.counters import register_counters
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.state import rolling_sum_stream, running_count_stream
+from rillet.streaming.state import running_count_stream
 
 DEFAULT_TIMEOUT_SECONDS = 3600
 
@@ -170,18 +170,61 @@ def current_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             files_per_batch: int | None = None) -> DataFrame:
-    """Per-key running score totals kept in streaming state, one output row per
-    record, appended to a result table."""
+                             files_per_batch: int | None = None, bucket_seconds: float = 3600) -> DataFrame:
+    """Per-key running score totals on a stream, one output row per record,
+    appended to a result table.
+
+    Per-key state is a snapshot table (``state/batch_id=<n>``: rows so far, sum
+    so far, grp and name of the first record). Each micro-batch runs the
+    bucketed rolling scan over its own records, offsets it by the previous
+    snapshot (a join on key) and writes the next snapshot; all writes sit under
+    the batch id, so a replayed batch overwrites its own output.
+    """
+    from pyspark.errors import AnalysisException
+
+    from rillet.functions.timefn import time_bucket
+    from rillet.operators.rolling import rolling
+
     path = out_dir or run_dir(spark, "stream-rolling-sum")
+    schema = "key string, p_rows long, p_sum long, p_grp string, p_name string"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ss = batch.sparkSession
+        try:
+            prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
+                ss.createDataFrame([], schema)
+        except AnalysisException:
+            prev = ss.createDataFrame([], schema)
+        local = rolling(batch, ["key"], ["arrival_ts", "seq"], time_bucket(F.unix_micros("arrival_ts"), bucket_seconds),
+                        count="running_rows", sums={"running_sum": F.col("score")},
+                        firsts={"_first": F.struct("grp", "name")}).persist()
+        try:
+            joined = local.join(prev, "key", "left")
+            out = joined.select(
+                "seq", "key", (F.col("running_rows") + F.coalesce("p_rows", F.lit(0))).alias("running_rows"),
+                F.when(F.col("p_rows").isNotNull(), F.col("p_grp")).otherwise(F.col("_first.grp")).alias("grp"),
+                F.when(F.col("p_rows").isNotNull(), F.col("p_name")).otherwise(F.col("_first.name")).alias("name"),
+                F.when(F.col("running_sum").isNull() & F.col("p_sum").isNull(), F.lit(None).cast("long"))
+                .otherwise(F.coalesce("running_sum", F.lit(0)) + F.coalesce("p_sum", F.lit(0))).alias("running_sum"))
+            out.write.mode("overwrite").parquet(f"{path}/result/batch_id={batch_id}")
+            finals = local.groupBy("key").agg(
+                F.max("running_rows").alias("b_rows"), F.sum(F.col("score").cast("long")).alias("b_sum"),
+                F.first("_first").alias("b_first"))
+            prev.join(finals, "key", "full_outer").select(
+                "key", (F.coalesce("p_rows", F.lit(0)) + F.coalesce("b_rows", F.lit(0))).alias("p_rows"),
+                F.when(F.col("p_sum").isNull() & F.col("b_sum").isNull(), F.lit(None).cast("long"))
+                .otherwise(F.coalesce("p_sum", F.lit(0)) + F.coalesce("b_sum", F.lit(0))).alias("p_sum"),
+                F.when(F.col("p_rows").isNotNull(), F.col("p_grp")).otherwise(F.col("b_first.grp")).alias("p_grp"),
+                F.when(F.col("p_rows").isNotNull(), F.col("p_name")).otherwise(F.col("b_first.name")).alias("p_name")) \
+                .write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        finally:
+            local.unpersist()
+
     scores = stream_table(spark, data_dir, "score_records", files_per_batch).select(
         "seq", "arrival_ts", "grp", "key", "name", "score")
-    rolled = rolling_sum_stream(scores, "key", ["arrival_ts", "seq"], "score", ["grp", "name"])
-    out = rolled.select("seq", "key", "running_rows", F.col("first_grp").alias("grp"),
-                        F.col("first_name").alias("name"), "running_sum")
-    run_until_caught_up(out.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
-    return spark.read.parquet(f"{path}/result")
+    run_until_caught_up(scores.writeStream.foreachBatch(process)
+                        .option("checkpointLocation", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/result").select("seq", "key", "running_rows", "grp", "name", "running_sum")
 
 
 def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,

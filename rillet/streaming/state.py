@@ -47,43 +47,6 @@ def running_count_stream(stream: DataFrame, key: str, record: list[str], pos: st
         step, out_schema, "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
-def rolling_sum_stream(stream: DataFrame, key: str, order: list[str], value: str,
-                       firsts: list[str]) -> DataFrame:
-    """Per-record running row count, running sum of non-null ``value`` (null
-    while all are null) and the values of ``firsts`` from the key's first row.
-    State per key: (rows, sum, has_sum, first values...)."""
-    base = [f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields]
-    out_schema = ", ".join(base + ["running_rows long", "running_sum long"]
-                           + [f"first_{c} string" for c in firsts])
-    state_schema = ", ".join(["rows long", "total long", "has_total boolean"]
-                             + [f"first_{c} string" for c in firsts])
-    cols = stream.columns + ["running_rows", "running_sum"] + [f"first_{c}" for c in firsts]
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        if state.exists:
-            rows, total, has_total, *first_vals = state.get
-        else:
-            rows, total, has_total = 0, 0, False
-            first_vals = [None if pd.isna(pdf.loc[0, c]) else pdf.loc[0, c] for c in firsts]
-        vals = pdf[value]
-        pdf["running_rows"] = range(rows + 1, rows + len(pdf) + 1)
-        cum = vals.fillna(0).astype("int64").cumsum() + int(total)
-        seen_value = vals.notna().cumsum() > 0
-        pdf["running_sum"] = cum.where(seen_value | has_total).astype("Int64")
-        for c, v in zip(firsts, first_vals):
-            pdf[f"first_{c}"] = v
-        state.update((rows + len(pdf), int(cum.iloc[-1]), bool(has_total or vals.notna().any()),
-                      *first_vals))
-        yield pdf[cols]
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def session_join_stream(stream: DataFrame, key: str, us: str, order: list[str], side: str,
                         id_col: str, gap_us: int, left: str = "L", right: str = "R") -> DataFrame:
     """Session join on a stream with event-time timeouts.
