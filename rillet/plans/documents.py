@@ -9,7 +9,7 @@ from rillet.operators.scan import RowCount, ordered_scan
 from rillet.operators.words import explode_lines, explode_tokens, word_totals
 from rillet.sources.tables import read_table
 
-# Reference SQL (DuckDB): documents split into lines, lines into words.
+# Expected-result SQL (DuckDB): documents split into lines, lines into words.
 DOCUMENT_LINES_SQL = """
 SELECT doc_id, CAST(generate_subscripts(string_split(text, chr(10)), 1) - 1 AS INTEGER) AS line_no,
        unnest(string_split(text, chr(10))) AS line

@@ -20,7 +20,7 @@ ORDER = ["ts", "event_id"]
 SIX_HOURS = 6 * 3600
 BUCKET_SECONDS = 86400
 
-# Reference SQL (DuckDB): click/purchase sessions per user with a 6-hour gap.
+# Expected-result SQL (DuckDB): click/purchase sessions per user with a 6-hour gap.
 USER_SESSIONS_SQL = """
 WITH cp AS (SELECT * FROM events WHERE event_type IN ('click', 'purchase')
             AND user_id IS NOT NULL AND ts IS NOT NULL),

@@ -20,7 +20,7 @@ ORDER = ["arrival_ts", "seq"]
 GAP_SECONDS = 10
 BUCKET_SECONDS = 3600
 
-# Reference SQL (DuckDB): per-word sessions of both feeds with a 10 s gap.
+# Expected-result SQL (DuckDB): per-word sessions of both feeds with a 10 s gap.
 FEED_SESSIONS_SQL = """
 WITH flagged AS (
   SELECT *, CASE WHEN lag(arrival_ts) OVER (PARTITION BY word ORDER BY arrival_ts, seq) IS NULL

@@ -15,7 +15,7 @@ from rillet.sources.tables import read_table
 _EXPAND = ("(SELECT range_id, lo, unnest(CASE WHEN hi IS NOT NULL AND hi >= lo "
            "THEN range(lo, hi + 1) END) AS value FROM num_ranges)")
 
-# Reference SQL (DuckDB) for the range jobs.
+# Expected-result SQL (DuckDB) for the range jobs.
 SPLIT_SELECT_SQL = f"SELECT range_id, value FROM {_EXPAND} WHERE value % 2 <> 0"
 
 SPLIT_SELECT_MULTI_ROUTE_SQL = f"""

@@ -26,7 +26,7 @@ _SCORE_WINDOW = ("WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, seq "
 _WINNER_SQL = ("max({'h': score IS NOT NULL, 'v': score, 'a': -epoch_us(arrival_ts), 'q': -seq, "
                "'seq': seq, 'grp': grp, 'name': name, 'score': score})")
 
-# Reference SQL (DuckDB) for the per-record rolling jobs.
+# Expected-result SQL (DuckDB) for the per-record rolling jobs.
 ROLLING_SCORE_SUM_SQL = f"""
 SELECT seq, key, row_number() OVER w AS running_rows, first_value(grp) OVER w AS grp,
        first_value(name) OVER w AS name, CAST(sum(score) OVER w AS BIGINT) AS running_sum

@@ -25,7 +25,7 @@ PUNCTUATION_SECONDS = 10
 
 _VALID = "regexp_full_match(payload, '[0-9]+_[0-9]+') AND length(ltrim(split_part(payload, '_', 1), '0')) <= 18 AND length(ltrim(split_part(payload, '_', 2), '0')) <= 18"
 
-# Reference SQL (DuckDB) for the stamped-record jobs. The BIGINT check is a
+# Expected-result SQL (DuckDB) for the stamped-record jobs. The BIGINT check is a
 # digit-length bound: the data's valid numbers are far shorter than 19 digits.
 STAMPED_EVENT_TIMES_SQL = f"""
 SELECT seq, source_id, CAST(split_part(payload, '_', 1) AS BIGINT) AS counter,

@@ -21,7 +21,7 @@ from rillet.sources.tables import read_table
 LINE_ORDER = ["arrival_ts", "line_id"]
 DEFAULT_BUCKET_SECONDS = 600
 
-# Reference SQL (DuckDB): tokens of every line, split on single spaces.
+# Expected-result SQL (DuckDB): tokens of every line, split on single spaces.
 _TOKENS_EXPR = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(line, ' '), ' ') END")
 LINE_TOKENS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the dirty copy of the tables
+"""Each query against its expected-result SQL, on the dirty copy of the tables
 (nulls, repeated rows, repeated keys) and on the smallest scale."""
 
 import os
@@ -72,7 +72,7 @@ def data(request, data_root):
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[f.__name__ for f, _ in PAIRS])
-def test_matches_reference_sql(spark, data, fn, sql):
+def test_matches_expected_sql(spark, data, fn, sql):
     path, con = data
     assert_same(fn(spark, path), con, sql)
 
