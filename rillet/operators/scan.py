@@ -16,7 +16,7 @@ running maxima) where a plain unpartitioned window would use one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -243,7 +243,3 @@ def occurrence_count(df: DataFrame, key: str, record: list[str], pos: str,
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_before") +
          F.col("_copy") * F.col("_per_copy") + F.col("_item")).cast("long").alias(out))
 
-
-def earliest_first(cols: list[Column]) -> list[Column]:
-    """Negated order values, so that a max over them prefers the earliest row."""
-    return [(-c) for c in cols]
