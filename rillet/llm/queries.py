@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import jaccard, passages, token_files
+from rillet.llm import contamination, jaccard, passages, token_files, vectors
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
@@ -41,3 +41,19 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_offsets(spark, path).join(
         token_files.token_checksums(spark, path), "doc_id").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of equal label linked at a cosine of 0.98."""
+    return vectors.near_duplicate_vectors(
+        read_table(spark, data_dir, "embeddings", spread=False), cosine=0.98)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat 13-word phrases of the benchmark items."""
+    found = contamination.contaminated_documents(
+        read_table(spark, data_dir, "documents", spread=False),
+        read_table(spark, data_dir, "benchmark", spread=False), window=13, share=0.05)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        "contaminated")
