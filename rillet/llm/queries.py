@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import contamination, jaccard, passages, token_files, vectors
+from rillet.llm import contamination, jaccard, passages, quality, token_files, vectors
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
@@ -57,3 +57,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
                         "contaminated")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document. A third of the ids is held out: their
+    labels are never learnt, so they show how good the scores are."""
+    docs = read_table(spark, data_dir, "documents", spread=False)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"], spread=False)
+    labelled = labels.where(~held_out).join(docs.select("doc_id", "text"), "doc_id")
+    return quality.score_texts(docs, labelled).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
