@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import contamination, jaccard, passages, quality, token_files, vectors
+from rillet.llm import (contamination, curve, jaccard, line_runs, passages, quality, token_files,
+                        vectors)
+from rillet.llm.storage import store
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
@@ -69,3 +71,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_texts(docs, labelled).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of the documents, along a curve through language, source
+    and length."""
+    docs = read_table(spark, data_dir, "documents", spread=False)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    facts, _ = store(docs.select(
+        "doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32")), "facts")
+    placed = curve.curve_shards(facts, "doc_id", ["lang", "source", "n_chars"], 16,
+                                content_col="text_crc32")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that ten or more of them share."""
+    cut = line_runs.drop_common_lines(read_table(spark, data_dir, "documents", spread=False),
+                                      least_docs=10, least_chars=1)
+    kept = F.coalesce("kept_text", F.lit("")).cast("binary")
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
