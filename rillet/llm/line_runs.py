@@ -38,19 +38,20 @@ class LineRuns:
         rows = runs[0][0]
         for run, _ in runs[1:]:
             rows = rows.union(run)
-        return rows.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"))
+        return rows.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.min("first").alias("first"))
 
     def common_lines(self) -> DataFrame | None:
-        """(h1, h2) of the lines that at least ``common`` documents have."""
+        """(h1, h2, first) of the lines that at least ``common`` documents have;
+        first is the smallest id among the documents that were counted."""
         runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("docs") >= self.common).select("h1", "h2") if runs else None
+        return self._merged(runs).where(F.col("docs") >= self.common).drop("docs") if runs else None
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch of (doc_id, h1, h2): lines that are not common yet."""
         known = self.common_lines()
         fresh = lines.join(known, ["h1", "h2"], "left_anti") if known is not None else lines
         counts = fresh.select("doc_id", "h1", "h2").distinct().groupBy("h1", "h2").agg(
-            F.count("*").alias("docs"))
+            F.count("*").alias("docs"), F.min("doc_id").alias("first"))
         self._put(0, counts)
 
     def _put(self, level: int, counts: DataFrame) -> None:
@@ -65,8 +66,10 @@ class LineRuns:
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      least_docs: int = 10, least_chars: int = 1, batches: int = BATCHES) -> DataFrame:
-    """Remove lines that at least ``least_docs`` documents have, everywhere.
+                      least_docs: int = 10, least_chars: int = 1, keep_one: bool = False,
+                      batches: int = BATCHES) -> DataFrame:
+    """Remove lines that at least ``least_docs`` documents have: everywhere, or
+    with ``keep_one`` from all but one of the documents.
 
     Returns one row per document: doc_id, n_lines, n_dropped and kept_text, the
     other lines joined by newlines (null if no line is left). Lines are equal
@@ -90,8 +93,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for batch in range(batches):
         runs.add(long_enough.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
 
-    common = runs.common_lines().withColumn("common", F.lit(True))
-    flags = (long_enough.join(common, ["h1", "h2"]).groupBy("doc_id", "row")
+    shared = long_enough.join(runs.common_lines(), ["h1", "h2"])
+    flags = ((shared.where("doc_id != first") if keep_one else shared).groupBy("doc_id", "row")
              .agg(F.collect_set("i").alias("found")))
     return _without(texts.withColumn("row", row).join(flags, ["doc_id", "row"], "left"))
 

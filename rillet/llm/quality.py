@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PLAIN_WORDS, WordCodes, hashed_words, slices
+from rillet.llm.tokens import PLAIN_WORDS, WordCodes, hash_spans, slices, word_spans
 
 FEATURES = 4096
 #: Labelled documents whose vectors are broadcast, and length of a vector.
@@ -40,8 +40,9 @@ def word_features(word: bytes) -> list[int]:
 def feature_matrix(column: pa.Array, codes: WordCodes) -> np.ndarray:
     """One row of damped feature counts per text. Feature 0 counts words equal
     to the one before them. Null and blank texts give zeros."""
-    hashes, _ = hashed_words(column, PLAIN_WORDS)
-    features, lengths, first = codes.lookup(column, PLAIN_WORDS)
+    data, starts, ends, first = word_spans(column, PLAIN_WORDS)
+    hashes = hash_spans(data, starts, ends)
+    features, lengths = codes.lookup(data, starts, ends)
     rows, counts = len(first) - 1, np.diff(first)
     owner = np.repeat(np.arange(rows), counts)
     table = np.bincount(np.repeat(owner, lengths) * FEATURES + features,

@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (contamination, curve, jaccard, line_runs, passages, quality, token_files,
-                        vectors)
+from rillet.llm import (bpe, contamination, curve, jaccard, language, line_runs, passages, quality,
+                        token_files, vectors)
 from rillet.llm.storage import store
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A vocabulary file from the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -39,7 +39,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     token_files.write_token_files(
         read_table(spark, data_dir, "documents", spread=False), path,
-        _tokenizer_file("word_bpe_49k.json"), end_id=2)
+        tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.token_offsets(spark, path).join(
         token_files.token_checksums(spark, path), "doc_id").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
@@ -93,3 +93,23 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
                                       least_docs=10, least_chars=1)
     kept = F.coalesce("kept_text", F.lit("")).cast("binary")
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document, decoded again."""
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"], spread=False)
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages of the web pages, from text, markup, address and host."""
+    docs = read_table(spark, data_dir, "documents", ["text", "lang"], spread=False)
+    pages = language.page_evidence(read_table(spark, data_dir, "pages", spread=False))
+    return language.identify_languages(
+        pages, language.fit_languages(docs), "page_id", declared_col="declared",
+        host_col="host").withColumnRenamed("doc_id", "page_id")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PLAIN_WORDS, WordCodes, slices, spread
+from rillet.llm.tokens import PLAIN_WORDS, WordCodes, slices, spread, word_spans
 
 #: Parquet settings of the token files: delta encoding in place of
 #: dictionaries, row groups of 64 MB, pages of 256 kB or 2,000 documents.
@@ -39,7 +39,8 @@ def _encoder(tokenizer: bytes, end_id: int):
         codes = WordCodes(lambda words: [e.ids for e in own.encode_batch_fast(
             [w.decode() for w in words], add_special_tokens=False)])
         for batch in slices(batches):
-            ids, lengths, first = codes.lookup(batch.column(1), PLAIN_WORDS)
+            data, starts, ends, first = word_spans(batch.column(1), PLAIN_WORDS)
+            ids, lengths = codes.lookup(data, starts, ends)
             ends = np.concatenate([[0], np.cumsum(lengths)])[first]
             counts = np.diff(ends)
             both = np.append(ids, np.int32(end_id))

@@ -95,18 +95,23 @@ def word_spans(column: pa.Array, table: bytes) -> tuple[bytes, np.ndarray, np.nd
     return data, starts, np.flatnonzero(end) + 1, np.searchsorted(starts, at)
 
 
-def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of a batch, and the number of the first word
-    of each text (with the total at the end)."""
-    data, starts, ends, first = word_spans(column, table)
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch ``data[start:end]``."""
     if not len(starts):
-        return np.zeros(0, np.uint64), first
+        return np.zeros(0, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.multiply(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1),
                 powers(_BASE, len(data)), out=sums[1:])
     np.cumsum(sums, out=sums)
     values = (sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts]
-    return mix(values + (ends - starts).astype(np.uint64)), first
+    return mix(values + (ends - starts).astype(np.uint64))
+
+
+def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of a batch, and the number of the first word of
+    each text (with the total at the end)."""
+    data, starts, ends, first = word_spans(column, table)
+    return hash_spans(data, starts, ends), first
 
 
 def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -149,22 +154,21 @@ class WordCodes:
         self.starts = np.concatenate([self.starts, starts])[order]
         self.lengths = np.concatenate([self.lengths, lengths])[order]
 
-    def lookup(self, column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The codes of all words of a batch in a row, the number of codes of
-        each word, and the number of the first word of each text."""
-        hashes, first = hashed_words(column, table)
-        distinct, at, number = np.unique(hashes, return_index=True, return_inverse=True)
+    def lookup(self, data: bytes, starts: np.ndarray, ends: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all words ``data[start:end]`` in a row, and the number
+        of codes of each word."""
+        distinct, at, number = np.unique(hash_spans(data, starts, ends), return_index=True,
+                                         return_inverse=True)
         if len(self.keys) + len(distinct) > self.limit:
             self._clear()
-        found = np.isin(distinct, self.keys)
-        if not found.all():
-            data, starts, ends, _ = word_spans(column, table)
-            new = at[~found]
-            self._learn(distinct[~found],
-                        [data[s:e] for s, e in zip(starts[new].tolist(), ends[new].tolist())])
+        new = ~np.isin(distinct, self.keys)
+        if new.any():
+            spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
+            self._learn(distinct[new], [data[s:e] for s, e in spans])
         place = np.searchsorted(self.keys, distinct)
         lengths = self.lengths[place][number]
-        return spread(self.flat, self.starts[place][number], lengths), lengths, first
+        return spread(self.flat, self.starts[place][number], lengths), lengths
 
 
 def spread(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
