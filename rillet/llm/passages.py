@@ -37,7 +37,7 @@ def _window_runs(size: int):
     anchor hashes, so windows can be dealt out by them, one row for several
     windows. Of equal runs in one batch only the earliest is dealt; the others
     are known to repeat."""
-    part = max(1, size * 2 // 5)
+    part = max(1, size * 3 // 10)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -154,7 +154,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
-    found = repeated_windows(texts, size).distinct().groupBy("doc_id").agg(
+    found = repeated_windows(texts, size).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "length")).alias("found"))
     return texts.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string, "
