@@ -20,6 +20,9 @@ from rillet.llm.tokens import PLAIN_WORDS, hashed_words, mix, powers, slices, wo
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Bytes of a window's hash that are compared, besides the eight of its anchor.
+HASH_BYTES = 6
+
 
 def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The Rabin-Karp hash of every ``size`` consecutive word hashes."""
@@ -70,33 +73,38 @@ def _window_runs(size: int):
             lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             known = np.zeros(len(order), bool)
             known[order] = (ids[lead] != ids[order]) | (starts[lead] != starts[order])
-            sent = np.repeat(~known, lengths)
-            offsets = np.concatenate([[0], np.cumsum(np.where(known, 0, lengths))])
+            sent = hashes[np.repeat(~known, lengths)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+            offsets = np.concatenate([[0], np.cumsum(np.where(known, 0, HASH_BYTES * lengths))])
             anchors[known] = mix(ids[known].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(starts, pa.int32()),
                  pa.array(np.where(known, lengths + size - 1, 0), pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                          pa.array(hashes[sent].view(np.int64)))],
+                 pa.Array.from_buffers(pa.binary(), len(ids), [
+                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(sent.tobytes())])],
                 ["anchor", "doc_id", "start", "known", "hashes"])
     return run
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, start, length in words) of stretches whose windows all start
-    earlier as well: in a document with a smaller id or further up."""
+    """Per document, what starts earlier as well, in a document with a smaller
+    id or further up: starts, the first words of repeated windows, and known,
+    (start, length) of longer stretches."""
     runs = texts.where("doc_id is not null").mapInArrow(
         _window_runs(size),
-        "anchor long, doc_id long, start int, known int, hashes array<long>").repartition("anchor")
+        "anchor long, doc_id long, start int, known int, hashes binary").repartition("anchor")
     shared = runs.withColumn("others", F.count("*").over(Window.partitionBy("anchor")))
+    count = F.greatest(F.expr(f"octet_length(hashes) div {HASH_BYTES}").cast("int"), F.lit(1))
     windows = shared.where("known > 0 or others > 1").select(
-        "anchor", "doc_id", "start", "known", F.posexplode_outer("hashes").alias("i", "hash"))
-    here = F.struct("doc_id", (F.col("start") + F.coalesce("i", F.lit(0))).alias("start"))
-    least = F.min(here).over(Window.partitionBy("anchor", "hash"))
-    return (windows.withColumn("here", here).withColumn("least", least)
-            .where("known > 0 or here > least")
-            .select("here.doc_id", "here.start",
-                    F.when(F.col("known") > 0, F.col("known")).otherwise(size).alias("length")))
+        "anchor", "doc_id", "start", "known", "hashes", F.explode(F.sequence(F.lit(0), count - 1)).alias("i")
+    ).select("anchor", "known", F.struct("doc_id", (F.col("start") + F.col("i")).alias("start")).alias("here"),
+             F.expr(f"substring(hashes, i * {HASH_BYTES} + 1, {HASH_BYTES})").alias("hash"))
+    least = F.min("here").over(Window.partitionBy("anchor", "hash"))
+    start = F.col("here.start")
+    return (windows.withColumn("least", least).where("known > 0 or here > least")
+            .groupBy(F.col("here.doc_id").alias("doc_id"))
+            .agg(F.collect_list(F.when(F.col("known") == 0, start)).alias("starts"),
+                 F.collect_list(F.when(F.col("known") > 0, F.struct(
+                     start.alias("start"), F.col("known").alias("length")))).alias("known")))
 
 
 def merge_stretches(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -112,33 +120,41 @@ def merge_stretches(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     return rows[new], starts[new], (reach - shift)[last]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        data, starts, ends, first = word_spans(batch.column(1), PLAIN_WORDS)
-        found = batch.column(2).fill_null([])
-        spans = found.flatten()
-        begin = spans.field(0).to_numpy()
-        rows, begin, end = merge_stretches(
-            np.repeat(np.arange(len(found)), found.value_lengths().to_numpy()),
-            begin, begin + spans.field(1).to_numpy())
-        change = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(change, first[rows] + begin, 1)
-        np.add.at(change, first[rows] + end, -1)
-        kept = np.cumsum(change[:-1]) == 0
-        texts = []
-        for i in range(len(first) - 1):
-            low, high = first[i], first[i + 1]
-            words = data[starts[low]:ends[high - 1]].split() if high > low else []
-            texts.append(b" ".join(compress(words, kept[low:high].tolist())))
-        bounds = np.searchsorted(rows, np.arange(len(found) + 1))
-        removed = np.add.reduceat(np.append(~kept, False), np.minimum(first[:-1], len(kept)), dtype=np.int64)
-        removed[np.diff(first) == 0] = 0
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(first)), pa.array(removed),
-             pa.array(texts, pa.binary()).cast(pa.string()),
-             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
-                 [pa.array(begin, pa.int32()), pa.array(end, pa.int32())], ["start", "end"]))],
-            ["doc_id", "n_words", "n_removed", "kept_text", "removed"])
+def _cut(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield _cut_batch(batch, size)
+    return run
+
+
+def _cut_batch(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    data, starts, ends, first = word_spans(batch.column(1), PLAIN_WORDS)
+    windows, known = batch.column(2).fill_null([]), batch.column(3).fill_null([])
+    number, spans = np.arange(len(windows)), known.flatten()
+    begin = np.concatenate([windows.flatten().to_numpy(), spans.field(0).to_numpy()]).astype(np.int64)
+    length = np.full(len(begin), size)
+    length[len(begin) - len(spans):] = spans.field(1).to_numpy()
+    rows, begin, end = merge_stretches(
+        np.concatenate([np.repeat(number, windows.value_lengths().to_numpy()),
+                        np.repeat(number, known.value_lengths().to_numpy())]), begin, begin + length)
+    change = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(change, first[rows] + begin, 1)
+    np.add.at(change, first[rows] + end, -1)
+    kept = np.cumsum(change[:-1]) == 0
+    texts = []
+    for i in range(len(first) - 1):
+        low, high = first[i], first[i + 1]
+        words = data[starts[low]:ends[high - 1]].split() if high > low else []
+        texts.append(b" ".join(compress(words, kept[low:high].tolist())))
+    bounds = np.searchsorted(rows, np.arange(len(windows) + 1))
+    removed = np.add.reduceat(np.append(~kept, False), np.minimum(first[:-1], len(kept)), dtype=np.int64)
+    removed[np.diff(first) == 0] = 0
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), pa.array(np.diff(first)), pa.array(removed),
+         pa.array(texts, pa.binary()).cast(pa.string()),
+         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
+             [pa.array(begin, pa.int32()), pa.array(end, pa.int32())], ["start", "end"]))],
+        ["doc_id", "n_words", "n_removed", "kept_text", "removed"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,8 +170,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
-    found = repeated_windows(texts, size).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "length")).alias("found"))
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_text string, "
-              "removed array<struct<start:int,end:int>>")
+    found = repeated_windows(texts, size)
+    return texts.join(found, "doc_id", "left").select("doc_id", "text", "starts", "known").mapInArrow(
+        _cut(size), "doc_id long, n_words long, n_removed long, kept_text string, "
+                    "removed array<struct<start:int,end:int>>")

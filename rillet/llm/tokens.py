@@ -51,7 +51,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
@@ -60,7 +60,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, 2, ... modulo 2 ** 64, at least ``size`` of them."""
-    return _powers(base, 1 << max(20, int(size).bit_length()))[:size]
+    return _powers(base, 1 << max(20, (int(size) - 1).bit_length()))[:size]
 
 
 def text_buffer(column: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -114,7 +114,7 @@ def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray
     return hash_spans(data, starts, ends), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` (one longer
     text stays whole)."""
     for batch in batches:
