@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -93,15 +94,26 @@ def independent_stretches(column: pa.Array) -> tuple[bytes, np.ndarray, np.ndarr
     return data, starts, np.append(starts[1:], len(data)).astype(np.int64), np.searchsorted(starts, at)
 
 
-def _encoder(ranks, pattern: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = ranks.value, regex.compile(pattern).findall
+_known: dict[str, WordCodes] = {}
+
+
+def _stretch_codes(key: str, ranks, pattern: str) -> WordCodes:
+    """Ids per stretch of text, kept by a worker from task to task of the
+    encoding named ``key``."""
+    if key not in _known:
+        split, table = regex.compile(pattern).findall, ranks.value
+        _known.clear()
+        _known[key] = WordCodes(lambda stretches: [
+            [i for word in split(s.decode()) for i in merge_word(word.encode(), table)]
+            for s in stretches])
+    return _known[key]
 
-        def encode(stretches: list[bytes]) -> list[list[int]]:
-            return [[i for word in split(s.decode()) for i in merge_word(word.encode(), known)]
-                    for s in stretches]
 
-        codes = WordCodes(encode)
+def _encoder(ranks, pattern: str):
+    key = uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _stretch_codes(key, ranks, pattern)
         for batch in slices(batches):
             data, starts, ends, first = independent_stretches(batch.column(batch.num_columns - 1))
             ids, lengths = codes.lookup(data, starts, ends)

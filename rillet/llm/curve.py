@@ -84,13 +84,16 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     return F.coalesce(column.cast("double"), F.lit(float("-inf")))
 
 
-def grid_coordinates(rows: DataFrame, columns: list[str], bits: int) -> list[Column]:
-    """Each column's bin, from 0 to 2 ** bits - 1, by quantiles over all rows."""
-    numbers = [_as_number(rows, name) for name in columns]
+def with_coordinates(rows: DataFrame, columns: list[str], bits: int) -> tuple[DataFrame, list[str]]:
+    """Adds each column's bin, from 0 to 2 ** bits - 1, by quantiles over all
+    rows. Returns the rows and the names of the new columns."""
+    names = [f"_bin{i}" for i in range(len(columns))]
+    numbers = rows.withColumns({n: _as_number(rows, c) for n, c in zip(names, columns)})
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*(F.percentile_approx(n, shares, 1 << bits + 7) for n in numbers)).first()
-    return [reduce(lambda a, b: a + b, ((n > cut).cast("int") for cut in sorted(set(c or []))),
-                   F.lit(0)).cast("long") for n, c in zip(numbers, cuts)]
+    found = numbers.agg(*(F.percentile_approx(n, shares, 1 << bits + 7) for n in names)).first()
+    return numbers.withColumns({n: reduce(lambda a, b: a + b, (
+        (F.col(n) > cut).cast("long") for cut in sorted(set(cuts or []))), F.lit(0).cast("long"))
+        for n, cuts in zip(names, found)}), names
 
 
 def curve_shards(rows: DataFrame, id_col: str, columns: list[str], shards: int,
@@ -107,8 +110,9 @@ def curve_shards(rows: DataFrame, id_col: str, columns: list[str], shards: int,
     content = F.coalesce(F.col(content_col).cast("long"), F.lit(0)) if content_col else F.lit(0)
     part = (F.pmod(content, F.lit(CONTENT_PARTS)) * ID_PARTS
             + F.pmod(F.xxhash64(id_col), F.lit(ID_PARTS))).cast("int")
-    placed = rows.withColumn("curve", hilbert_index(grid_coordinates(rows, columns, bits), bits)
-                             ).withColumn("_part", part)
+    binned, bins = with_coordinates(rows, columns, bits)
+    placed = binned.withColumn("curve", hilbert_index([F.col(b) for b in bins], bits)
+                               ).withColumn("_part", part).drop(*bins)
     # a table of at most 2 ** (bits * columns) cells times their parts
     counts = placed.groupBy("curve", "_part").agg(F.count("*").alias("_n"))
     within = Window.partitionBy("curve").orderBy("_part")

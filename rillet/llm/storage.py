@@ -11,7 +11,7 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a new folder and read it back. Later steps neither
     compute it again nor lose it with an executor."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PLAIN_WORDS, WordCodes, slices, spread, word_spans
+from rillet.llm.tokens import LOWER_WORDS, PLAIN_WORDS, WordCodes, slices, spread, word_spans
 
 #: Parquet settings of the token files: delta encoding in place of
 #: dictionaries, row groups of 64 MB, pages of 256 kB or 2,000 documents.
@@ -30,16 +31,22 @@ FILE_LAYOUT = {
 }
 
 
-def _encoder(tokenizer: bytes, end_id: int):
+@lru_cache(maxsize=1)
+def _word_codes(tokenizer: bytes) -> WordCodes:
+    """The tokenizer's ids per word, kept by a worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_str(tokenizer.decode())
+    own.encode_special_tokens = True
+    return WordCodes(lambda words: [e.ids for e in own.encode_batch_fast(
+        [w.decode() for w in words], add_special_tokens=False)])
+
+
+def _encoder(tokenizer, end_id: int, table: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        own = Tokenizer.from_str(tokenizer.decode())
-        own.encode_special_tokens = True
-        codes = WordCodes(lambda words: [e.ids for e in own.encode_batch_fast(
-            [w.decode() for w in words], add_special_tokens=False)])
+        codes = _word_codes(tokenizer.value)
         for batch in slices(batches):
-            data, starts, ends, first = word_spans(batch.column(1), PLAIN_WORDS)
+            data, starts, ends, first = word_spans(batch.column(1), table)
             ids, lengths = codes.lookup(data, starts, ends)
             ends = np.concatenate([[0], np.cumsum(lengths)])[first]
             counts = np.diff(ends)
@@ -56,19 +63,22 @@ def _encoder(tokenizer: bytes, end_id: int):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+                      id_col: str = "doc_id", text_col: str = "text", lower: bool = False) -> None:
     """Encode every text and write the ids in ascending document order.
 
     ``tokenizer`` is the content of a tokenizers JSON file whose normalisation
     and splitting never reach across white space. ``end_id`` closes each
-    document. File names ascend with the ids they hold. Null and empty texts
+    document. With ``lower`` the tokenizer ignores case, so words that differ in
+    the case of A-Z are encoded once. File names ascend with the ids they hold. Null and empty texts
     have the end id only; documents without an id come first; rows that repeat
     an id follow one another.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
     (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encoder(tokenizer, end_id), "doc_id long, n_tokens long, tokens array<int>")
+     .mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(tokenizer), end_id,
+                          LOWER_WORDS if lower else PLAIN_WORDS),
+                 "doc_id long, n_tokens long, tokens array<int>")
      .write.options(**FILE_LAYOUT).parquet(path))
 
 

@@ -125,7 +125,7 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Itera
 
 
 class WordCodes:
-    """Remembers a list of integers for every distinct word of one task.
+    """Remembers a list of integers for every distinct word that a worker meets.
 
     ``encode`` turns a list of words into one list of integers each. Words are
     looked up by hash, a whole batch at a time, so a corpus whose words repeat
@@ -133,7 +133,7 @@ class WordCodes:
     starts afresh.
     """
 
-    def __init__(self, encode, limit: int = 500_000):
+    def __init__(self, encode, limit: int = 1_500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -145,14 +145,13 @@ class WordCodes:
     def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         codes = self.encode(words)
         lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-        starts = len(self.flat) + np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+        starts = len(self.flat) + np.cumsum(lengths) - lengths
         new = np.fromiter((c for code in codes for c in code), np.int32, int(lengths.sum()))
         self.flat = np.concatenate([self.flat, new])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        place = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, place, keys)
+        self.starts = np.insert(self.starts, place, starts)
+        self.lengths = np.insert(self.lengths, place, lengths)
 
     def lookup(self, data: bytes, starts: np.ndarray, ends: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +161,10 @@ class WordCodes:
                                          return_inverse=True)
         if len(self.keys) + len(distinct) > self.limit:
             self._clear()
-        new = ~np.isin(distinct, self.keys)
+        new = np.ones(len(distinct), bool)
+        if len(self.keys):
+            near = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
+            new = self.keys[near] != distinct
         if new.any():
             spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
             self._learn(distinct[new], [data[s:e] for s, e in spans])
