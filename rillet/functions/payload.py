@@ -26,7 +26,7 @@ def payload_reason(payload: Column | str) -> Column:
     underscores = F.length(p) - F.length(F.regexp_replace(p, "_", ""))
     parts = F.split(p, "_", -1)
     a, b = parts.getItem(0), parts.getItem(1)
-    digits_ok = a.rlike("^[0-9]+$") & b.rlike("^[0-9]+$")
+    digits_ok = a.rlike(r"\A[0-9]+\z") & b.rlike(r"\A[0-9]+\z")
     return (F.when(p == "", F.lit("empty"))
             .when(underscores != 1, F.lit("parts"))
             .when(~digits_ok, F.lit("digits"))

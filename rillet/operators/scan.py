@@ -188,17 +188,18 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     Returns ``df``'s columns plus one column per aggregate.
     """
     cols = [c for c in df.columns if c != BUCKET]
-    base = df.withColumn(BUCKET, bucket)
-    part = keys + [BUCKET]
+    # one column for key and bucket: null keys are equal in it, and the join and
+    # the windows share its shuffle
+    base = df.withColumn(BUCKET, bucket).withColumn("_part", F.struct(*keys, BUCKET))
     order_struct = F.struct(*[F.col(c) for c in order])
-    summary = base.groupBy(*part).agg(
+    summary = base.groupBy("_part").agg(
         *[a.bucket_agg(order_struct).alias(f"_s{i}") for i, a in enumerate(aggs)])
-    w_prev = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(
-        BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy(
+        f"_part.{BUCKET}").rowsBetween(Window.unboundedPreceding, -1)
     prefixes = summary.select(
-        *part, *[a.prefix(F.col(f"_s{i}"), w_prev).alias(f"_p{i}") for i, a in enumerate(aggs)])
-    joined = null_safe_join(base, prefixes, part)
-    w_rank = Window.partitionBy(*part).orderBy(*order)
+        "_part", *[a.prefix(F.col(f"_s{i}"), w_prev).alias(f"_p{i}") for i, a in enumerate(aggs)])
+    joined = base.join(prefixes, "_part")
+    w_rank = Window.partitionBy("_part").orderBy(*order)
     w_run = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [(F.row_number().over(w_rank) - F.rank().over(w_rank)).cast("long").alias(copy_out)] \
         if copy_out else []
@@ -222,18 +223,18 @@ def occurrence_count(df: DataFrame, key: str, record: list[str], pos: str,
     inside a record group is rebuilt as ``copy * items_per_copy + item``.
     """
     cols = [c for c in df.columns if c != BUCKET]
-    base = df.withColumn(BUCKET, bucket)
-    part = [key, BUCKET]
-    summary = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_prev = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = summary.select(*part, F.sum("_cnt").over(w_prev).alias("_off"))
-    joined = null_safe_join(base, prefixes, part)
-    w_group = Window.partitionBy(*part).orderBy(*record)
-    w_items = Window.partitionBy(*part, *record).orderBy(pos)
-    w_whole = Window.partitionBy(*part, *record)
-    w_copy = Window.partitionBy(*part, *record, pos).orderBy(pos)
+    base = df.withColumn(BUCKET, bucket).withColumn("_part", F.struct(key, BUCKET))
+    summary = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    w_prev = Window.partitionBy(f"_part.{key}").orderBy(f"_part.{BUCKET}").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefixes = summary.select("_part", F.sum("_cnt").over(w_prev).alias("_off"))
+    joined = base.join(prefixes, "_part")
+    w_group = Window.partitionBy("_part").orderBy(*record)
+    w_items = Window.partitionBy("_part", *record).orderBy(pos)
+    w_whole = Window.partitionBy("_part", *record)
+    w_copy = Window.partitionBy("_part", *record, pos).orderBy(pos)
     ranked = joined.select(
-        *cols, BUCKET, "_off",
+        *cols, BUCKET, "_part", "_off",
         F.rank().over(w_group).alias("_before"),
         (F.dense_rank().over(w_items) - 1).alias("_item"),
         (F.row_number().over(w_copy) - 1).alias("_copy"))

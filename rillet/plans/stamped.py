@@ -120,14 +120,19 @@ def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["seq", "source_id", "payload", "arrival_ts", "declared_watermark"])
 
 
+#: The last millisecond of the year 9999; later stamps have no timestamp.
+LAST_MILLIS = 253402300799999
+
+
 def parse_stamped(df: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when valid), ``counter``, ``event_ms`` and ``event_ts``."""
+    """Add ``reason`` (null when valid), ``counter``, ``event_ms`` and ``event_ts``
+    (null also for stamps after the year 9999)."""
     counter, ms = payload_parts("payload")
     reason = payload_reason("payload")
     valid = reason.isNull()
     return df.select("*", reason.alias("reason"), F.when(valid, counter).alias("counter"),
                      F.when(valid, ms).alias("event_ms"),
-                     F.when(valid, F.timestamp_millis(ms)).alias("event_ts"))
+                     F.when(valid & (ms <= LAST_MILLIS), F.timestamp_millis(ms)).alias("event_ts"))
 
 
 def _bucket(seconds: float) -> Column:

@@ -2,9 +2,8 @@
 
 ``rillet_counter`` emits records k = 0 .. n-1 as text: the number itself, or
 ``<k>_<emit ms>`` when stamped, where record k is emitted at
-``start_ms + k * interval_ms``. As a stream it releases at most
-``rows_per_batch`` new records per micro-batch (the pace), and stops when the
-query is stopped.
+``start_ms + k * interval_ms``. As a stream it offers all records at once, so
+a restarted query only reads those after its checkpoint.
 
 ``rillet_instance_counter`` runs one counter instance per input partition,
 each emitting ``N<start>``, ``N<start+1>``, ... ``m`` records, with a setup step
@@ -63,15 +62,13 @@ class _CounterBatchReader(DataSourceReader):
 class _CounterStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.c = _CounterRows(options)
-        self.per_batch = int(options.get("rows_per_batch", "100000"))
-        self.released = 0
 
     def initialOffset(self) -> dict:
         return {"next": 0}
 
     def latestOffset(self) -> dict:
-        self.released = min(self.c.n, self.released + self.per_batch)
-        return {"next": self.released}
+        # never below a checkpointed offset, which a restarted reader cannot know
+        return {"next": self.c.n}
 
     def partitions(self, start: dict, end: dict):
         return _chunks(start["next"], end["next"], self.c.chunk)

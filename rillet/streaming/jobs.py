@@ -22,16 +22,15 @@ from rillet.sources.counters import register_counters
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.state import running_count_stream
 
-DEFAULT_TIMEOUT_SECONDS = 3600
-
-
-def run_until_caught_up(writer: DataStreamWriter, timeout: float = DEFAULT_TIMEOUT_SECONDS,
+def run_until_caught_up(writer: DataStreamWriter, timeout: float | None = None,
                         available_now: bool = True) -> None:
-    """Start a query, let it consume everything available, then stop it."""
+    """Start a query and let it consume everything available. If that takes
+    more than ``timeout`` seconds, the query is stopped and an error raised."""
     if available_now:
         q = writer.trigger(availableNow=True).start()
         try:
-            q.awaitTermination(timeout)
+            if q.awaitTermination(timeout) is False:
+                raise TimeoutError(f"the query did not finish in {timeout} seconds")
         finally:
             q.stop()
     else:
@@ -68,8 +67,6 @@ def incremental_running_counts(spark: SparkSession, data_dir: str, path: str, wr
     when a batch is replayed after a failure, so restarts neither lose nor
     double-count lines.
     """
-    from pyspark.errors import AnalysisException
-
     from rillet.operators.words import running_word_count
     from rillet.functions.timefn import time_bucket
 
@@ -80,13 +77,8 @@ def incremental_running_counts(spark: SparkSession, data_dir: str, path: str, wr
         tokens = explode_tokens(batch, "line", ["line_id", "arrival_ts"])
         local = running_word_count(tokens, ["arrival_ts", "line_id"], "token_pos",
                                    time_bucket(F.unix_micros("arrival_ts"), bucket_seconds))
-        if batch_id == 0:
-            prev = ss.createDataFrame([], schema)
-        else:
-            try:
-                prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}")
-            except AnalysisException:
-                prev = ss.createDataFrame([], schema)
+        prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
+            ss.createDataFrame([], schema)
         local = local.persist()
         try:
             counted = local.join(prev, "word", "left").select(
@@ -180,8 +172,6 @@ def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str |
     snapshot (a join on key) and writes the next snapshot; all writes sit under
     the batch id, so a replayed batch overwrites its own output.
     """
-    from pyspark.errors import AnalysisException
-
     from rillet.functions.timefn import time_bucket
     from rillet.operators.rolling import rolling
 
@@ -190,11 +180,8 @@ def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str |
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
-        try:
-            prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
-                ss.createDataFrame([], schema)
-        except AnalysisException:
-            prev = ss.createDataFrame([], schema)
+        prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
+            ss.createDataFrame([], schema)
         local = rolling(batch, ["key"], ["arrival_ts", "seq"], time_bucket(F.unix_micros("arrival_ts"), bucket_seconds),
                         count="running_rows", sums={"running_sum": F.col("score")},
                         firsts={"_first": F.struct("grp", "name")}).persist()
@@ -227,8 +214,7 @@ def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{path}/result").select("seq", "key", "running_rows", "grp", "name", "running_sum")
 
 
-def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       rows_per_batch: int = 100_000) -> DataFrame:
+def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A counter source emits '0', '1', ... as a stream, as many records as the
     stamped records have distinct ids; each record's running word count is
     appended to a result table. The query is stopped once it has caught up."""
@@ -236,8 +222,7 @@ def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     n = read_table(spark, data_dir, "stamped_records", ["seq"]).select(
         F.count_distinct("seq")).first()[0]
     register_counters(spark)
-    records = spark.readStream.format("rillet_counter").option("n", str(n)) \
-        .option("rows_per_batch", str(rows_per_batch)).load()
+    records = spark.readStream.format("rillet_counter").option("n", str(n)).load()
     words = records.select("seq", F.col("payload").alias("word"))
     counted = running_count_stream(words, "word", ["seq"], None).select("word", "running_count")
     run_until_caught_up(counted.writeStream.format("parquet").outputMode("append")

@@ -129,7 +129,7 @@ def test_payload_reasons(spark):
     # Made-up payloads covering each reason.
     cases = {"": "empty", "1_2_3": "parts", "12": "parts", "_5": "digits", "1 _5": "digits",
              "٣_7": "digits", "1_99999999999999999999": "range", "0_1769990496023": None,
-             "007_9223372036854775807": None}
+             "007_9223372036854775807": None, "4_17\r": "digits", "4_17\n": "digits", "4\n_17": "digits"}
     df = spark.createDataFrame([(k,) for k in cases], "payload string")
     got = {r.payload: r.reason for r in df.select("payload", payload_reason("payload").alias("reason")).collect()}
     assert got == cases
@@ -147,3 +147,22 @@ def test_punctuated_watermark(spark):
     out = out.select("seq", (F.unix_millis("wm") - F.unix_millis(F.lit(T0))).alias("ms"))
     wm = [r.ms for r in out.orderBy("seq").collect()]
     assert wm == [90000, 111000, 119000, 119000, 121000]
+
+
+def test_stamps_beyond_the_calendar_have_no_timestamp(spark):
+    from rillet.plans.stamped import parse_stamped
+    rows = spark.createDataFrame([("5_9223372036854775807",), ("5_1000",)], "payload string")
+    got = {r.event_ms: r.event_ts for r in parse_stamped(rows).collect()}
+    assert got[9223372036854775807] is None and got[1000] is not None
+
+
+def test_running_aggregates_share_one_shuffle(spark, sf_small):
+    from rillet.plans.scores import rolling_score_sum
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rolling_score_sum(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the rows, the bucket totals, and those totals by key and back
+    assert plan.count("Exchange hashpartitioning") <= 4, plan

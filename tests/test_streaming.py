@@ -71,3 +71,22 @@ def test_count_windows_stream_equal_batch_across_batches(spark, split_dir, tmp_p
     assert rows(got) == rows(scores.count_window_process(spark, split_dir))
     got = jobs.count_window_aggregate(spark, split_dir, size=3, out_dir=str(tmp_path / "cw3"), files_per_batch=1)
     assert rows(got) == rows(scores.count_window_aggregate(spark, split_dir, size=3))
+
+
+def test_a_stream_cut_short_is_an_error(spark, sf_small, tmp_path):
+    from rillet.sources.tables import stream_table
+    from rillet.streaming.jobs import run_until_caught_up
+    writer = stream_table(spark, sf_small, "text_lines").writeStream.format("parquet").option(
+        "path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "state"))
+    with pytest.raises(TimeoutError):
+        run_until_caught_up(writer, timeout=0.001)
+
+
+def test_streams_read_folder_tables_by_uri(spark, sf_small, tmp_path):
+    from rillet.sources.tables import read_table, stream_table
+    read_table(spark, sf_small, "channels").write.parquet(str(tmp_path / "channels.parquet"))
+    assert stream_table(spark, f"file://{tmp_path}", "channels").schema
+    from rillet.streaming.jobs import run_until_caught_up
+    run_until_caught_up(stream_table(spark, f"file://{tmp_path}", "channels").writeStream.format(
+        "parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "state")))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 40
