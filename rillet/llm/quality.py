@@ -55,7 +55,7 @@ def feature_matrix(column: pa.Array, codes: WordCodes) -> np.ndarray:
 
 def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes(lambda words: [word_features(w) for w in words])
-    for batch in slices(batches):
+    for batch in slices(batches, max_rows=512):
         table = feature_matrix(batch.column(0), codes)
         row, feature = np.nonzero(table)
         offsets = pa.array(np.searchsorted(row, np.arange(len(table) + 1)), pa.int32())
@@ -126,7 +126,7 @@ def score_texts(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         projection, known, labels = model.value
         codes = WordCodes(lambda words: [word_features(w) for w in words])
-        for batch in slices(batches):
+        for batch in slices(batches, max_rows=512):
             vectors = _unit(feature_matrix(batch.column(1), codes) @ projection)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(vote(vectors, known, labels).astype(np.float64))],

@@ -114,11 +114,12 @@ def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray
     return hash_spans(data, starts, ends), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``max_bytes`` (one longer
-    text stays whole)."""
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20,
+           max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``max_bytes`` and no more than
+    ``max_rows`` rows (one longer text stays whole)."""
     for batch in batches:
-        parts = max(1, -(-batch.nbytes // max_bytes))
+        parts = max(1, -(-batch.nbytes // max_bytes), -(-batch.num_rows // max_rows))
         step = max(1, -(-batch.num_rows // parts))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
