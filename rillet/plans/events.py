@@ -83,6 +83,15 @@ FROM (SELECT *, row_number() OVER (ORDER BY ts, event_id) AS rn
 GROUP BY (rn - 1) // 2 HAVING count(*) = 2
 """
 
+PURCHASE_LAST_CLICK_SQL = """
+SELECT p.event_id AS purchase_id, p.ts AS purchase_ts, p.user_id, p.value,
+       c.event_id AS click_id, c.ts AS click_ts
+FROM (SELECT * FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND ts IS NOT NULL) p
+LEFT JOIN LATERAL (SELECT event_id, ts FROM events
+                   WHERE event_type = 'click' AND user_id = p.user_id AND ts <= p.ts
+                   ORDER BY ts DESC, event_id DESC LIMIT 1) c ON true
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "events", ["event_id", "ts", "user_id", "event_type", "value"])
@@ -106,6 +115,21 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: float = SIX_H
                       int(gap_seconds * 1_000_000), int(bucket_seconds * 1_000_000))
 
 
+def purchase_last_click(spark: SparkSession, data_dir: str,
+                        bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
+    """Every purchase with the same user's latest click at or before it, null
+    if there is none. The latest click is a running maximum, so a user with
+    very many events is spread over time buckets."""
+    ev = _events(spark, data_dir).where(
+        F.col("event_type").isin("click", "purchase") & F.col("user_id").isNotNull()
+        & F.col("ts").isNotNull()).withColumn("turn", (F.col("event_type") == "purchase").cast("int"))
+    click = F.when(F.col("turn") == 0, F.struct("ts", "event_id"))
+    out = rolling(ev, ["user_id"], ["ts", "turn", "event_id"], _bucket(ev, bucket_seconds),
+                  max_bys={"_click": click}).where("turn = 1")
+    return out.select(F.col("event_id").alias("purchase_id"), F.col("ts").alias("purchase_ts"), "user_id", "value",
+                      F.col("_click.event_id").alias("click_id"), F.col("_click.ts").alias("click_ts"))
+
+
 def click_purchase_session_join(spark: SparkSession, data_dir: str,
                                 gap_seconds: float = SIX_HOURS) -> DataFrame:
     """Each click paired with each purchase of the same user session."""

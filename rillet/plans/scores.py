@@ -111,6 +111,16 @@ SELECT key, count(*) AS windows, string_agg(names, chr(9) ORDER BY window_no) AS
 FROM ({COUNT_WINDOW_AGGREGATE_SQL}) GROUP BY key
 """
 
+WINDOWS_OVER_BATCHES_SQL = """
+SELECT key, CAST((rn - 1) // 2 AS BIGINT) AS window_no, first(grp ORDER BY rn) AS grp, first(name ORDER BY rn) AS name,
+       CAST(sum(score) AS BIGINT) AS score_sum, CAST(min(batch_no) AS INTEGER) AS opened_batch,
+       CAST(max(batch_no) AS INTEGER) AS closed_batch
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_no, arrival_ts, seq) AS rn
+      FROM (SELECT *, 1 AS batch_no FROM score_batch_1 UNION ALL BY NAME SELECT *, 2 AS batch_no FROM score_batch_2
+            UNION ALL BY NAME SELECT *, 3 AS batch_no FROM score_batch_3))
+GROUP BY key, (rn - 1) // 2 HAVING count(*) = 2
+"""
+
 ORDER = ["arrival_ts", "seq"]
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -266,6 +276,20 @@ def count_window_all_reduce(spark: SparkSession, data_dir: str, size: int = 2,
                       F.col("_f.name").alias("name"), "score_sum")
 
 
+def windows_over_batches(records: DataFrame, size: int = 2,
+                         bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per-key count windows through successive batches (column ``batch_no``):
+    all records of a batch come before those of the next. Adds the batches of
+    a window's first and last record."""
+    bucket = F.col("batch_no").cast("long") * (1 << 40) + _bucket(bucket_seconds)
+    out = window_aggregate(records, ["key"], ["batch_no", *ORDER], bucket, size, [
+        F.min_by(F.struct("grp", "name"), F.col("_rn")).alias("_f"),
+        F.sum(F.col("score").cast("long")).alias("score_sum"),
+        F.min("batch_no").alias("opened_batch"), F.max("batch_no").alias("closed_batch")])
+    return out.select("key", "window_no", F.col("_f.grp").alias("grp"), F.col("_f.name").alias("name"),
+                      "score_sum", "opened_batch", "closed_batch")
+
+
 def count_window_aggregate(spark: SparkSession, data_dir: str, size: int = 2,
                            bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per key, each complete window: names newest first, each followed by a

@@ -114,6 +114,16 @@ FROM (SELECT *, make_timestamp(CAST(split_part(payload, '_', 2) AS BIGINT) * 100
             FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS copy FROM stamped_records))
       WHERE {_VALID})""")
 
+STAMPED_HOURLY_COUNTS_SQL = f"""
+SELECT source_id, make_timestamptz(hour * 3600000000) AS window_start,
+       count(*) FILTER (WHERE NOT late) AS on_time, count(*) FILTER (WHERE late) AS late
+FROM (SELECT source_id, hour, (hour + 1) * 3600000000 <= epoch_us(arrival_ts) - 10000000 AS late
+      FROM (SELECT *, CAST(split_part(payload, '_', 2) AS BIGINT) // 3600000 AS hour
+            FROM stamped_records WHERE {_VALID})
+      WHERE hour < 253402300800000 // 3600000)
+GROUP BY source_id, hour
+"""
+
 
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stamped_records",
@@ -263,3 +273,14 @@ def punctuated_watermark_word_count(spark: SparkSession, data_dir: str) -> DataF
 
 def source_watermark_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_watermark_tokens(parse_stamped(_stamped(spark, data_dir)))
+
+
+def hourly_counts(parsed: DataFrame, delay_seconds: float = 10) -> DataFrame:
+    """Valid records per source and UTC hour of their event time. A record is
+    late when its hour had ended ``delay_seconds`` before it arrived."""
+    hour = F.expr("event_ms div 3600000")
+    late = (F.col("hour") + 1) * 3_600_000_000 <= F.unix_micros("arrival_ts") - int(delay_seconds * 1_000_000)
+    counted = parsed.where("event_ts is not null").withColumn("hour", hour).groupBy("source_id", "hour").agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+    return counted.select("source_id", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),
+                          "on_time", "late")

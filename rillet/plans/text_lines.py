@@ -7,10 +7,12 @@ copy that counts again right after its original.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.text import is_blank, token_count
+from rillet.functions.text import is_blank, split_tokens, token_count
 from rillet.functions.timefn import time_bucket
 from rillet.operators.joins import broadcast_if_small
 from rillet.operators.words import explode_tokens, running_word_count, word_totals as count_words
@@ -77,6 +79,22 @@ ROUTE_LINES_BY_CHANNEL_SLOT_SQL = """
 SELECT t.line_id, t.channel, c.slot, t.line FROM text_lines t JOIN channels c USING (channel)
 """
 
+WORD_PAIR_TOTALS_SQL = f"""
+SELECT a.word AS first_word, b.word AS second_word, count(*) AS cnt
+FROM ({LINE_TOKENS_SQL}) a JOIN ({LINE_TOKENS_SQL}) b
+  ON a.line_id = b.line_id AND a.copy = b.copy AND a.token_pos + 1 = b.token_pos
+GROUP BY ALL
+"""
+
+DAILY_TRENDING_WORDS_SQL = f"""
+WITH days AS (SELECT CAST(arrival_ts AS DATE) AS day, word, count(*) AS cnt FROM ({LINE_TOKENS_SQL}) GROUP BY ALL),
+grown AS (SELECT d.day, d.word, d.cnt, coalesce(p.cnt, 0) AS prev_cnt
+          FROM days d LEFT JOIN days p ON p.word = d.word AND p.day + 1 = d.day)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt - prev_cnt DESC, word) AS INTEGER) AS rank,
+       word, cnt, prev_cnt
+FROM grown WHERE cnt > prev_cnt QUALIFY rank <= 10
+"""
+
 
 def line_tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(line_id, token_pos, word, ...) for every token of every line."""
@@ -123,6 +141,38 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(line_tokens(_lines(spark, data_dir, ["line_id", "line"]), []))
 
 
+def neighbouring_words(line: Column) -> Column:
+    """Every two words that follow each other in a line."""
+    words = split_tokens(line)
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), pairs), F.slice(words, F.lit(2), pairs),
+                      lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+
+
+def word_pair_totals(spark: SparkSession, data_dir: str,
+                     flat_map: Callable[[Column], Column] = neighbouring_words) -> DataFrame:
+    """How often each record occurs that ``flat_map`` makes of the lines. It
+    turns a line into an array of structs, whose fields become the columns."""
+    found = _lines(spark, data_dir, ["line"]).select(F.inline(flat_map(F.col("line"))))
+    return found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def daily_trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC day the ``k`` words whose occurrences grew most over the day
+    before; the first in byte order among equals."""
+    tokens = line_tokens(_lines(spark, data_dir, ["line_id", "arrival_ts", "line"]), ["arrival_ts"])
+    number = F.expr("int(floor(unix_micros(arrival_ts) / 86400000000))")
+    counts = tokens.groupBy(F.date_add(F.lit("1970-01-01").cast("date"), number).alias("day"), "word").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    both = counts.select("day", "word", "cnt", F.lit(0).alias("prev_cnt")).union(
+        counts.select(F.date_add("day", 1), "word", F.lit(0), "cnt"))
+    grown = both.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt")
+                                            ).where("cnt > prev_cnt")
+    order = Window.partitionBy("day").orderBy((F.col("prev_cnt") - F.col("cnt")), "word")
+    return grown.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "day", "rank", "word", "cnt", "prev_cnt")
+
+
 def word_totals_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word per channel."""
     tokens = line_tokens(_lines(spark, data_dir, ["channel", "line"]), ["channel"])
@@ -226,3 +276,11 @@ def word_totals_custom_format(spark: SparkSession, data_dir: str, out_dir: str |
     path = out_dir or run_dir(spark, "custom-format")
     write_with_format(word_totals(spark, data_dir), path, format_class)
     return read_text_records(spark, path)
+
+
+LINES_ONCE_SQL = """
+SELECT line_id, channel, arrival_ts, line, CAST(batch_no AS INTEGER) AS batch_no
+FROM (SELECT *, 1 AS batch_no FROM text_batch_1 UNION ALL BY NAME SELECT *, 2 AS batch_no FROM text_batch_2
+      UNION ALL BY NAME SELECT *, 3 AS batch_no FROM text_batch_3)
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY batch_no) = 1
+"""

@@ -1,27 +1,36 @@
-"""Streaming jobs: tables read as streams of their files (or a counter source),
-processed incrementally with checkpointed state, and written to result tables.
+"""Streaming jobs: tables read as streams of their files (or a counter source)
+and written to result tables.
 
 Each job takes an output folder; running it again on the same folder resumes
 from its checkpoint (files already processed are not read again, and the sinks
 are exactly-once), so a stop and restart neither loses nor double-counts rows.
 The returned DataFrame is the result table read back.
+
+Jobs whose results depend on arrival order keep the records themselves as
+their state: new files are appended to a table, and the ordered operators run
+over it. A record that arrives in a later file than its successors therefore
+still takes its right place, and no key's records have to fit into one task.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.operators.words import explode_tokens
+from rillet.plans import events, feeds, ranges, scores, text_lines
 from rillet.session import run_dir
 from rillet.sinks.callback import RecordContextSink
-from rillet.sinks.files import read_text_records
 from rillet.sources.counters import register_counters
-from rillet.sources.tables import read_table, stream_table
+from rillet.sources.tables import read_table, stream_table, table_path
 from rillet.streaming.state import running_count_stream
 
+
 def run_until_caught_up(writer: DataStreamWriter, timeout: float | None = None,
                         available_now: bool = True) -> None:
     """Start a query and let it consume everything available. If that takes
@@ -53,76 +62,166 @@ def _running_word_counts(spark: SparkSession, data_dir: str, files_per_batch: in
     return running_count_stream(tokens, "word", ["arrival_ts", "line_id"], "token_pos")
 
 
-def incremental_running_counts(spark: SparkSession, data_dir: str, path: str, write_batch,
-                               files_per_batch: int | None = None,
-                               bucket_seconds: float = 600) -> None:
-    """Per-occurrence running word counts over lines read as a stream, one
-    micro-batch at a time with the batch operators.
-
-    Each batch's counts start from a snapshot of word totals kept as a table
-    (``state/batch_id=<n>``, one row per word); the batch's own running counts
-    come from the bucketed scan, are offset by the previous totals (a join on
-    word) and handed to ``write_batch(df, batch_id)``; then the next snapshot
-    is written. Everything a batch writes sits under its id and is overwritten
-    when a batch is replayed after a failure, so restarts neither lose nor
-    double-count lines.
-    """
-    from rillet.operators.words import running_word_count
-    from rillet.functions.timefn import time_bucket
-
-    schema = "word string, cnt long"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
-        tokens = explode_tokens(batch, "line", ["line_id", "arrival_ts"])
-        local = running_word_count(tokens, ["arrival_ts", "line_id"], "token_pos",
-                                   time_bucket(F.unix_micros("arrival_ts"), bucket_seconds))
-        prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
-            ss.createDataFrame([], schema)
-        local = local.persist()
-        try:
-            counted = local.join(prev, "word", "left").select(
-                "line_id", F.col("token_pos").cast("int").alias("token_pos"), "word",
-                (F.col("running_count") + F.coalesce("cnt", F.lit(0))).alias("running_count"))
-            write_batch(counted, batch_id)
-            batch_totals = local.groupBy("word").agg(F.max("running_count").alias("_b"))
-            prev.join(batch_totals, "word", "full_outer").select(
-                "word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("cnt")) \
-                .write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
-        finally:
-            local.unpersist()
+def ingest(spark: SparkSession, data_dir: str, name: str, path: str,
+           files_per_batch: int | None = None) -> str:
+    """Append the files of a table that arrived since the last run to a table of
+    the same name under ``<path>/input``, and return that folder. A batch that
+    is replayed after a failure overwrites its own rows."""
+    target = table_path(f"{path}/input", name)
 
-    lines = stream_table(spark, data_dir, "text_lines", files_per_batch).select("line_id", "arrival_ts", "line")
-    run_until_caught_up(lines.writeStream.foreachBatch(process)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    run_until_caught_up(stream_table(spark, data_dir, name, files_per_batch).writeStream.foreachBatch(append)
                         .option("checkpointLocation", f"{path}/checkpoint"))
+    return f"{path}/input"
 
 
-def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Lines read as a stream of appended files, split into words; each word's
-    running count at every occurrence is appended to a result table."""
-    path = out_dir or run_dir(spark, "socket-word-count")
+def next_version(path: str) -> str:
+    """A folder for a new version of a job's result table; the latest has the
+    highest number, and earlier ones stay for those who still read them."""
+    return f"{path}/result/version={time.time_ns()}"
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/result/batch_id={batch_id}")
 
-    incremental_running_counts(spark, data_dir, path, write, files_per_batch)
-    return spark.read.parquet(f"{path}/result").select("line_id", "token_pos", "word", "running_count")
+def publish(result: DataFrame, path: str) -> DataFrame:
+    """Write the next version of a job's result table and read it back."""
+    version = next_version(path)
+    result.write.parquet(version)
+    return result.sparkSession.read.schema(result.schema).parquet(version)
+
+
+def _over_stream(spark: SparkSession, data_dir: str, name: str, query: Callable[[SparkSession, str], DataFrame],
+                 out_dir: str | None, files_per_batch: int | None) -> DataFrame:
+    """Run ``query`` over all records of a table that its stream has brought."""
+    path = out_dir or run_dir(spark, name)
+    return publish(query(spark, ingest(spark, data_dir, name, path, files_per_batch)), path)
+
+
+def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Lines read as a stream of appended files, split into words, with each
+    word's running count at every occurrence."""
+    return _over_stream(spark, data_dir, "text_lines", text_lines.word_running_counts, out_dir, files_per_batch)
 
 
 def word_count_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Every running word-count update written as a ``word<TAB>count`` text
-    record (Spark's text writer: one file opened and closed per task), one
-    folder per micro-batch."""
+    """Every running word-count update of a stream of lines written as a
+    ``word<TAB>count`` text record."""
     path = out_dir or run_dir(spark, "word-count-export")
+    return text_lines.running_counts_text_export(
+        spark, ingest(spark, data_dir, "text_lines", path, files_per_batch), next_version(path))
+
+
+def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Per-key running score totals of a stream, one output row per record."""
+    return _over_stream(spark, data_dir, "score_records", scores.rolling_score_sum, out_dir, files_per_batch)
+
+
+def count_window_reduce(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Per key, every ``size`` consecutive records of a stream: the first
+    record's grp and name and the score sum. Incomplete windows wait."""
+    return _over_stream(spark, data_dir, "score_records",
+                        lambda s, d: scores.count_window_reduce(s, d, size), out_dir, files_per_batch)
+
+
+def count_window_all_reduce(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """As :func:`count_window_reduce`, over all keys together."""
+    return _over_stream(spark, data_dir, "score_records",
+                        lambda s, d: scores.count_window_all_reduce(s, d, size), out_dir, files_per_batch)
+
+
+def count_window_aggregate(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Per key, each complete window's names newest first (tab after each) and
+    the score sum from 0."""
+    return _over_stream(spark, data_dir, "score_records",
+                        lambda s, d: scores.count_window_aggregate(s, d, size), out_dir, files_per_batch)
+
+
+def count_window_process(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Per key, each complete window reported as text with its count and integer
+    average."""
+    return _over_stream(spark, data_dir, "score_records",
+                        lambda s, d: scores.count_window_process(s, d, size), out_dir, files_per_batch)
+
+
+def session_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Matched pairs of the two word feeds in shared sessions, over a stream."""
+    return _over_stream(spark, data_dir, "feed_words", feeds.session_join, out_dir, files_per_batch)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.select(F.concat_ws("\t", "word", F.col("running_count").cast("string")).alias("value")) \
-            .write.mode("overwrite").option("lineSep", "\n").text(f"{path}/result/batch_id={batch_id}")
 
-    incremental_running_counts(spark, data_dir, path, write, files_per_batch)
-    return read_text_records(spark, f"{path}/result").select("value")
+def session_cogroup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Both feeds' rows of every word session, over a stream."""
+    return _over_stream(spark, data_dir, "feed_words", feeds.session_cogroup, out_dir, files_per_batch)
+
+
+def connect_first_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Each left arrival with the count its word was first seen with on either
+    feed, over a stream."""
+    return _over_stream(spark, data_dir, "feed_words", feeds.connect_first_seen, out_dir, files_per_batch)
+
+
+def split_select(spark: SparkSession, data_dir: str, route: str = "odd", out_dir: str | None = None,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The numbers of a stream of ranges that are tagged with ``route``."""
+    return _over_stream(spark, data_dir, "num_ranges",
+                        lambda s, d: ranges.split_select(s, d, route), out_dir, files_per_batch)
+
+
+def purchase_last_click(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Every purchase of a stream with its user's latest earlier click."""
+    return _over_stream(spark, data_dir, "events", events.purchase_last_click, out_dir, files_per_batch)
+
+
+def count_windows_over_batches(spark: SparkSession, data_dir: str, size: int = 2,
+                               out_dir: str | None = None) -> DataFrame:
+    """Per-key count windows of score records that arrive in three successive
+    tables; a window left open by one is filled by the next."""
+    path = out_dir or run_dir(spark, "batch-windows")
+    batches = [read_table(spark, ingest(spark, data_dir, f"score_batch_{n}", f"{path}/{n}"), f"score_batch_{n}")
+               .drop("batch_id").withColumn("batch_no", F.lit(n)) for n in (1, 2, 3)]
+    return publish(scores.windows_over_batches(batches[0].unionByName(batches[1]).unionByName(batches[2]), size),
+                   path)
+
+
+def ingest_lines_once(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that arrive in three successive tables, each kept as first
+    delivered; what is delivered again goes to a table ``redelivered``."""
+    path = out_dir or run_dir(spark, "lines-once")
+    columns = ["line_id", "channel", "arrival_ts", "line"]
+    kept = None
+    for n in (1, 2, 3):
+        def divide(batch: DataFrame, batch_id: int, n: int = n, kept: DataFrame | None = kept) -> None:
+            before = [kept] if kept is not None else []
+            if batch_id:
+                own = batch.sparkSession.read.parquet(f"{path}/lines/batch_no={n}")
+                before.append(own.where(F.col("batch_id") < batch_id))
+            copy = F.row_number().over(Window.partitionBy("line_id").orderBy("arrival_ts", "channel", "line"))
+            rows = batch.select(*columns, copy.alias("copy"))
+            for known in before:
+                rows = rows.join(known.select("line_id", F.lit(0).alias("known")), "line_id", "left").select(
+                    *columns, (F.coalesce("known", F.lit(1)) * F.col("copy")).alias("copy"))
+            rows = rows.persist()
+            try:
+                for table, part in (("lines", rows.where("copy = 1")), ("redelivered", rows.where("copy != 1"))):
+                    part.select(*columns).write.mode("overwrite").parquet(
+                        f"{path}/{table}/batch_no={n}/batch_id={batch_id}")
+            finally:
+                rows.unpersist()
+
+        run_until_caught_up(stream_table(spark, data_dir, f"text_batch_{n}").writeStream.foreachBatch(divide)
+                            .option("checkpointLocation", f"{path}/checkpoint/{n}"))
+        kept = spark.read.parquet(f"{path}/lines").where(F.col("batch_no") <= n)
+    return kept.select(*columns, "batch_no")
 
 
 def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,59 +260,6 @@ def current_totals(spark: SparkSession, table: str) -> DataFrame:
         F.max_by("cnt", "batch_id").alias("cnt"))
 
 
-def stream_rolling_score_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             files_per_batch: int | None = None, bucket_seconds: float = 3600) -> DataFrame:
-    """Per-key running score totals on a stream, one output row per record,
-    appended to a result table.
-
-    Per-key state is a snapshot table (``state/batch_id=<n>``: rows so far, sum
-    so far, grp and name of the first record). Each micro-batch runs the
-    bucketed rolling scan over its own records, offsets it by the previous
-    snapshot (a join on key) and writes the next snapshot; all writes sit under
-    the batch id, so a replayed batch overwrites its own output.
-    """
-    from rillet.functions.timefn import time_bucket
-    from rillet.operators.rolling import rolling
-
-    path = out_dir or run_dir(spark, "stream-rolling-sum")
-    schema = "key string, p_rows long, p_sum long, p_grp string, p_name string"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
-        prev = ss.read.parquet(f"{path}/state/batch_id={batch_id - 1}") if batch_id else \
-            ss.createDataFrame([], schema)
-        local = rolling(batch, ["key"], ["arrival_ts", "seq"], time_bucket(F.unix_micros("arrival_ts"), bucket_seconds),
-                        count="running_rows", sums={"running_sum": F.col("score")},
-                        firsts={"_first": F.struct("grp", "name")}).persist()
-        try:
-            joined = local.join(prev, "key", "left")
-            out = joined.select(
-                "seq", "key", (F.col("running_rows") + F.coalesce("p_rows", F.lit(0))).alias("running_rows"),
-                F.when(F.col("p_rows").isNotNull(), F.col("p_grp")).otherwise(F.col("_first.grp")).alias("grp"),
-                F.when(F.col("p_rows").isNotNull(), F.col("p_name")).otherwise(F.col("_first.name")).alias("name"),
-                F.when(F.col("running_sum").isNull() & F.col("p_sum").isNull(), F.lit(None).cast("long"))
-                .otherwise(F.coalesce("running_sum", F.lit(0)) + F.coalesce("p_sum", F.lit(0))).alias("running_sum"))
-            out.write.mode("overwrite").parquet(f"{path}/result/batch_id={batch_id}")
-            finals = local.groupBy("key").agg(
-                F.max("running_rows").alias("b_rows"), F.sum(F.col("score").cast("long")).alias("b_sum"),
-                F.first("_first").alias("b_first"))
-            prev.join(finals, "key", "full_outer").select(
-                "key", (F.coalesce("p_rows", F.lit(0)) + F.coalesce("b_rows", F.lit(0))).alias("p_rows"),
-                F.when(F.col("p_sum").isNull() & F.col("b_sum").isNull(), F.lit(None).cast("long"))
-                .otherwise(F.coalesce("p_sum", F.lit(0)) + F.coalesce("b_sum", F.lit(0))).alias("p_sum"),
-                F.when(F.col("p_rows").isNotNull(), F.col("p_grp")).otherwise(F.col("b_first.grp")).alias("p_grp"),
-                F.when(F.col("p_rows").isNotNull(), F.col("p_name")).otherwise(F.col("b_first.name")).alias("p_name")) \
-                .write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
-        finally:
-            local.unpersist()
-
-    scores = stream_table(spark, data_dir, "score_records", files_per_batch).select(
-        "seq", "arrival_ts", "grp", "key", "name", "score")
-    run_until_caught_up(scores.writeStream.foreachBatch(process)
-                        .option("checkpointLocation", f"{path}/checkpoint"))
-    return spark.read.parquet(f"{path}/result").select("seq", "key", "running_rows", "grp", "name", "running_sum")
-
-
 def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A counter source emits '0', '1', ... as a stream, as many records as the
     stamped records have distinct ids; each record's running word count is
@@ -258,8 +304,7 @@ def _stamped_watermark_job(spark: SparkSession, data_dir: str, rule, name: str,
     path = out_dir or run_dir(spark, name)
     ingest_stamped(spark, data_dir, path)
     parsed = spark.read.parquet(f"{path}/records").drop("batch_id")
-    rule(parsed).write.mode("overwrite").parquet(f"{path}/result")
-    return spark.read.parquet(f"{path}/result")
+    return publish(rule(parsed), path)
 
 
 def periodic_watermark_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -285,6 +330,15 @@ def source_watermark_word_count(spark: SparkSession, data_dir: str, out_dir: str
     return _stamped_watermark_job(spark, data_dir, source_watermark_tokens, "source-watermark", out_dir)
 
 
+def stamped_hourly_counts(spark: SparkSession, data_dir: str, delay_seconds: float = 10,
+                          out_dir: str | None = None) -> DataFrame:
+    """Stamped records ingested as a stream (malformed ones quarantined) and
+    counted per source and event-time hour, late ones apart."""
+    from rillet.plans.stamped import hourly_counts
+    return _stamped_watermark_job(spark, data_dir, lambda parsed: hourly_counts(parsed, delay_seconds),
+                                  "stamped-hours", out_dir)
+
+
 def stream_session_join_event_time(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    gap_seconds: float = 10, allowed_delay: str = "1 minute",
                                    files_per_batch: int | None = None) -> DataFrame:
@@ -306,43 +360,3 @@ def stream_session_join_event_time(spark: SparkSession, data_dir: str, out_dir:
     run_until_caught_up(out.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/result")
-
-
-def _score_windows(spark: SparkSession, data_dir: str, path: str, size: int,
-                   files_per_batch: int | None) -> DataFrame:
-    """Complete per-key count windows of the score records, computed on a
-    stream with the open window held in state, written to a result table."""
-    from rillet.streaming.state import count_window_stream
-    scores = stream_table(spark, data_dir, "score_records", files_per_batch).select(
-        "seq", F.unix_micros("arrival_ts").alias("_us"), "grp", "key", "name", "score")
-    windows = count_window_stream(scores, "key", "_us", "seq", size)
-    run_until_caught_up(windows.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"))
-    return spark.read.parquet(f"{path}/result")
-
-
-def count_window_reduce(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Per key, every ``size`` consecutive records: the first record's grp and
-    name and the score sum (streaming; incomplete windows wait in state)."""
-    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-reduce"), size, files_per_batch)
-    return w.select("key", "window_no", "grp", "name", "score_sum")
-
-
-def count_window_aggregate(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Per key, each window's names newest first (tab after each) and the score
-    sum from 0 (streaming)."""
-    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-aggregate"), size,
-                       files_per_batch)
-    return w.select("key", "window_no", "names", F.coalesce("score_sum", F.lit(0)).cast("long").alias("score_sum"))
-
-
-def count_window_process(spark: SparkSession, data_dir: str, size: int = 2, out_dir: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Per key, each window reported as text with its count and integer
-    average (streaming)."""
-    w = _score_windows(spark, data_dir, out_dir or run_dir(spark, "count-window-process"), size, files_per_batch)
-    return w.select("key", "window_no", "cnt", "avg",
-                    F.concat(F.lit("Window:GlobalWindow count:"), F.col("cnt").cast("string"), F.lit(" avg:"),
-                             F.coalesce(F.col("avg").cast("string"), F.lit("null"))).alias("report"))

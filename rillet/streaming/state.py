@@ -101,45 +101,3 @@ def session_join_stream(stream: DataFrame, key: str, us: str, order: list[str],
 
     return stream.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def count_window_stream(stream: DataFrame, key: str, us: str, seq: str, size: int) -> DataFrame:
-    """Per-key count windows of ``size`` records on a stream.
-
-    State per key: the next window number and the records of the open
-    (incomplete) window, so a window can straddle micro-batches. Each complete
-    window is emitted once, with its first record's grp and name, the sum of
-    non-null scores (null when all are null), the names newest first each
-    followed by a tab, the row count and the integer average (truncated toward
-    zero). The stream needs columns ``key``, ``us`` (epoch microseconds),
-    ``seq``, grp, name and score.
-    """
-    import json
-
-    out_schema = (f"{key} string, window_no long, grp string, name string, score_sum long, "
-                  "names string, cnt long, avg long")
-    fields = [seq, us, "grp", "name", "score"]
-
-    def clean(v):
-        return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_no, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values([us, seq], kind="mergesort")
-        rows = pending + [[clean(x) for x in r] for r in pdf[fields].astype(object).itertuples(index=False)]
-        out = []
-        full = len(rows) // size * size
-        for start in range(0, full, size):
-            w = rows[start:start + size]
-            scores = [int(r[4]) for r in w if r[4] is not None]
-            total = sum(scores) if scores else None
-            avg = None if not scores else (abs(total) // len(scores)) * (1 if total >= 0 else -1)
-            names = "".join((r[3] or "") + "\t" for r in reversed(w))
-            out.append((k[0], window_no, w[0][2], w[0][3], total, names, len(w), avg))
-            window_no += 1
-        state.update((window_no, json.dumps([[int(r[0]), int(r[1]), r[2], r[3], r[4]] for r in rows[full:]])))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "window_no", "grp", "name", "score_sum", "names", "cnt", "avg"])
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, "window_no long, pending string", "append", GroupStateTimeout.NoTimeout)

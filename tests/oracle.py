@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -45,6 +46,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, bool):
         return v
+    if type(v) is dt.date:
+        return (v - dt.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, int):
         return int(v)
     try:

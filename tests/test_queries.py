@@ -7,6 +7,7 @@ import pytest
 
 from oracle import assert_same, duck
 from rillet.plans import documents, events, feeds, ranges, scores, stamped, text_lines
+from rillet.streaming import jobs
 
 PAIRS = [
     (text_lines.token_pairs, text_lines.TOKEN_PAIRS_SQL),
@@ -19,6 +20,11 @@ PAIRS = [
     (text_lines.word_totals_text_export, text_lines.WORD_TOTALS_TEXT_EXPORT_SQL),
     (text_lines.running_counts_text_export, text_lines.RUNNING_COUNTS_TEXT_EXPORT_SQL),
     (text_lines.route_lines_by_channel_slot, text_lines.ROUTE_LINES_BY_CHANNEL_SLOT_SQL),
+    (text_lines.word_pair_totals, text_lines.WORD_PAIR_TOTALS_SQL),
+    (text_lines.daily_trending_words, text_lines.DAILY_TRENDING_WORDS_SQL),
+    (events.purchase_last_click, events.PURCHASE_LAST_CLICK_SQL),
+    (jobs.stamped_hourly_counts, stamped.STAMPED_HOURLY_COUNTS_SQL),
+    (jobs.count_windows_over_batches, scores.WINDOWS_OVER_BATCHES_SQL),
     (documents.document_lines, documents.DOCUMENT_LINES_SQL),
     (documents.word_count_documents, documents.WORD_COUNT_DOCUMENTS_SQL),
     (documents.document_word_running_count, documents.DOCUMENT_WORD_RUNNING_COUNT_SQL),

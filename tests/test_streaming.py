@@ -7,18 +7,18 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from rillet.plans import feeds, scores, text_lines
+from oracle import assert_same, duck
+from rillet.plans import events, feeds, scores, text_lines
 from rillet.streaming import jobs
 
 
 @pytest.fixture(scope="module")
 def split_dir(tmp_path_factory, odd_dir):
-    """The dirty tables with text_lines and score_records split into three files
-    each, in arrival order, as a stream of appended files would see them."""
+    """The dirty tables with those that streams read split into three files each,
+    in stored order, so some records arrive in a later file than their successors."""
     out = tmp_path_factory.mktemp("split")
-    for name, order in [("text_lines", ["arrival_ts", "line_id"]), ("score_records", ["arrival_ts", "seq"])]:
+    for name in ("text_lines", "score_records", "feed_words", "events"):
         table = pq.read_table(os.path.join(odd_dir, f"{name}.parquet"))
-        table = table.sort_by([(c, "ascending") for c in order])
         folder = out / f"{name}.parquet"
         folder.mkdir()
         n = table.num_rows
@@ -55,10 +55,31 @@ def test_word_totals_stream_equals_batch(spark, split_dir, tmp_path):
         rows(text_lines.word_totals(spark, split_dir))
 
 
-def test_rolling_sum_stream_equals_batch(spark, split_dir, tmp_path):
-    got = jobs.stream_rolling_score_sum(spark, split_dir, out_dir=str(tmp_path / "rs"), files_per_batch=1)
-    assert rows(got.select("seq", "key", "running_rows", "grp", "name", "running_sum")) == \
-        rows(scores.rolling_score_sum(spark, split_dir))
+@pytest.mark.parametrize("stream,batch", [
+    (jobs.word_count_text_export, text_lines.running_counts_text_export),
+    (jobs.stream_rolling_score_sum, scores.rolling_score_sum),
+    (jobs.count_window_reduce, scores.count_window_reduce),
+    (jobs.count_window_all_reduce, scores.count_window_all_reduce),
+    (jobs.count_window_aggregate, scores.count_window_aggregate),
+    (jobs.count_window_process, scores.count_window_process),
+    (jobs.session_join, feeds.session_join),
+    (jobs.session_cogroup, feeds.session_cogroup),
+    (jobs.connect_first_seen, feeds.connect_first_seen),
+    (jobs.purchase_last_click, events.purchase_last_click),
+], ids=lambda f: f.__name__)
+def test_streams_with_late_files_equal_batch(spark, split_dir, tmp_path, stream, batch):
+    expected = sorted(map(repr, batch(spark, split_dir).collect()))
+    for files in (1, 2):  # the second run resumes and finds nothing new
+        got = stream(spark, split_dir, out_dir=str(tmp_path / "out"), files_per_batch=files)
+        assert sorted(map(repr, got.collect())) == expected
+
+
+def test_lines_are_ingested_once(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        lines = jobs.ingest_lines_once(spark, odd_dir, out_dir=str(tmp_path / "once"))
+        assert_same(lines, duck(odd_dir), text_lines.LINES_ONCE_SQL)
+        received = sum(spark.read.parquet(f"{odd_dir}/text_batch_{n}.parquet").count() for n in (1, 2, 3))
+        assert lines.count() + spark.read.parquet(str(tmp_path / "once/redelivered")).count() == received
 
 
 def test_event_time_session_join_equals_batch_on_one_file(spark, odd_dir, tmp_path):
@@ -66,13 +87,6 @@ def test_event_time_session_join_equals_batch_on_one_file(spark, odd_dir, tmp_pa
     assert rows(got) == rows(feeds.session_join(spark, odd_dir))
 
 
-def test_count_windows_stream_equal_batch_across_batches(spark, split_dir, tmp_path):
-    got = jobs.count_window_process(spark, split_dir, out_dir=str(tmp_path / "cw"), files_per_batch=1)
-    assert rows(got) == rows(scores.count_window_process(spark, split_dir))
-    got = jobs.count_window_aggregate(spark, split_dir, size=3, out_dir=str(tmp_path / "cw3"), files_per_batch=1)
-    assert rows(got) == rows(scores.count_window_aggregate(spark, split_dir, size=3))
-
-
 def test_a_stream_cut_short_is_an_error(spark, sf_small, tmp_path):
     from rillet.sources.tables import stream_table
     from rillet.streaming.jobs import run_until_caught_up
