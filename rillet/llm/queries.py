@@ -39,7 +39,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     token_files.write_token_files(
         read_table(spark, data_dir, "documents", spread=False), path,
-        tokenizer_file("word_bpe_49k.json"), end_id=2, lower=True)
+        tokenizer_file("word_bpe_49k.json"), end_id=2, plain_letters=True)
     return token_files.token_offsets(spark, path).join(
         token_files.token_checksums(spark, path), "doc_id").select(
         "doc_id", "start", "n_tokens", "ids_crc32")

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import LOWER_WORDS, PLAIN_WORDS, WordCodes, slices, spread, word_spans
+from rillet.llm.tokens import (LOWER_WORDS, PLAIN_WORDS, WordCodes, letters_end, slices, spread,
+                               word_spans)
 
 #: Parquet settings of the token files: delta encoding in place of
 #: dictionaries, row groups of 64 MB, pages of 256 kB or 2,000 documents.
@@ -32,21 +33,41 @@ FILE_LAYOUT = {
 
 
 @lru_cache(maxsize=1)
-def _word_codes(tokenizer: bytes) -> WordCodes:
+def _word_codes(tokenizer: bytes, plain_letters: bool) -> WordCodes:
     """The tokenizer's ids per word, kept by a worker from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     own = Tokenizer.from_str(tokenizer.decode())
     own.encode_special_tokens = True
-    return WordCodes(lambda words: [e.ids for e in own.encode_batch_fast(
-        [w.decode() for w in words], add_special_tokens=False)])
+    model = own.model
 
+    def encode(words: list[bytes]) -> list[list[int]]:
+        direct = [plain_letters and w.isalpha() for w in words]
+        others = iter(own.encode_batch_fast(
+            [w.decode() for w, d in zip(words, direct) if not d], add_special_tokens=False))
+        return [[t.id for t in model.tokenize(w.decode())] if d else next(others).ids
+                for w, d in zip(words, direct)]
 
-def _encoder(tokenizer, end_id: int, table: bytes):
+    return WordCodes(encode)
+
+
+def _pieces(column: pa.Array, plain_letters: bool) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_spans``; with ``plain_letters`` words are also cut where letters end."""
+    if not plain_letters:
+        return word_spans(column, PLAIN_WORDS)
+    data, starts, ends, first = word_spans(column, LOWER_WORDS)
+    begin, end = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    cuts = letters_end(data)
+    begin[starts], end[ends], begin[cuts], end[cuts] = True, True, True, True
+    pieces = np.flatnonzero(begin)
+    return data, pieces, np.flatnonzero(end), np.searchsorted(pieces, np.append(starts, len(data))[first])
+
+
+def _encoder(tokenizer, end_id: int, plain_letters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _word_codes(tokenizer.value)
+        codes = _word_codes(tokenizer.value, plain_letters)
         for batch in slices(batches):
-            data, starts, ends, first = word_spans(batch.column(1), table)
+            data, starts, ends, first = _pieces(batch.column(1), plain_letters)
             ids, lengths = codes.lookup(data, starts, ends)
             ends = np.concatenate([[0], np.cumsum(lengths)])[first]
             counts = np.diff(ends)
@@ -63,21 +84,22 @@ def _encoder(tokenizer, end_id: int, table: bytes):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text", lower: bool = False) -> None:
+                      id_col: str = "doc_id", text_col: str = "text",
+                      plain_letters: bool = False) -> None:
     """Encode every text and write the ids in ascending document order.
 
     ``tokenizer`` is the content of a tokenizers JSON file whose normalisation
     and splitting never reach across white space. ``end_id`` closes each
-    document. With ``lower`` the tokenizer ignores case, so words that differ in
-    the case of A-Z are encoded once. File names ascend with the ids they hold. Null and empty texts
-    have the end id only; documents without an id come first; rows that repeat
-    an id follow one another.
+    document. ``plain_letters`` says that the tokenizer ignores case and takes
+    letters by themselves and unaltered: runs of A-Z then go to its model
+    directly, once for each distinct run. File names ascend with the ids they
+    hold. Null and empty texts have the end id only; documents without an id
+    come first; rows that repeat an id follow one another.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
     (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(tokenizer), end_id,
-                          LOWER_WORDS if lower else PLAIN_WORDS),
+     .mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(tokenizer), end_id, plain_letters),
                  "doc_id long, n_tokens long, tokens array<int>")
      .write.options(**FILE_LAYOUT).parquet(path))
 

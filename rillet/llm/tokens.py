@@ -40,6 +40,9 @@ LOWER_WORDS = translation(SPACES, lower=True)
 #: Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
 ALNUM_WORDS = translation(NON_ALNUM, lower=True)
 
+#: 1 for ASCII letters, 2 for ASCII digits and punctuation, 0 for the rest.
+_KINDS = bytes(0 if not 0x20 < c < 0x7F else 1 if chr(c).isalpha() else 2 for c in range(256))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
@@ -95,6 +98,14 @@ def word_spans(column: pa.Array, table: bytes) -> tuple[bytes, np.ndarray, np.nd
     return data, starts, np.flatnonzero(end) + 1, np.searchsorted(starts, at)
 
 
+def letters_end(data: bytes) -> np.ndarray:
+    """Where an ASCII digit or punctuation mark follows an ASCII letter. Every
+    split rule that takes letters by themselves cuts there, so words share their
+    codes whatever mark follows them."""
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    return np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch ``data[start:end]``."""
     if not len(starts):
