@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PLAIN_WORDS, WordCodes, slices, spread, text_buffer
+from rillet.llm.tokens import PLAIN_WORDS, WordCodes, letters_end, slices, spread, text_buffer
 
 #: Splits off contractions, words, numbers and punctuation, each with one space
 #: before it, and runs of white space.
@@ -71,8 +71,8 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def independent_stretches(column: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts where the split pattern always does: before the last white
-    space ahead of a word, and where white space begins. Returns the bytes,
-    starts and ends, and the number of each text's first stretch. A text with
+    space ahead of a word, where white space begins and where ASCII letters end.
+    Returns the bytes, starts and ends, and the number of each text's first stretch. A text with
     white space outside ASCII stays whole, as the pattern may join it with
     other white space."""
     data, at = text_buffer(column)
@@ -82,6 +82,7 @@ def independent_stretches(column: pa.Array) -> tuple[bytes, np.ndarray, np.ndarr
         edge = space[:-1] != space[1:]
         cut[1:-1] = edge & space[1:]  # white space begins
         cut[:-2] |= edge & space[:-1]  # the last white space before a word
+        cut[letters_end(data)] = True
         wide = pc.match_substring_regex(column.fill_null(""), _WIDE_SPACE)
         last = at[1:][at[1:] > at[:-1]] - 1
         own = last[space[last]]  # white space at the end of a text belongs to its run
