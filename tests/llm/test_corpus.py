@@ -172,6 +172,27 @@ def test_token_files(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_token_ids_where_letters_meet_marks(spark, tmp_path):
+    # Made-up strings of letters, marks, digits, white space and accents.
+    import tiktoken
+    from tokenizers import Tokenizer
+    rng, signs = np.random.default_rng(4), list("aAsStTrReEdDlLmM',,..  01-\n\té中ΣσK²—\u0301\x1c\x85")
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(5000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), "rb") as file:
+        words = file.read()
+    with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = bpe.read_ranks(file.read())
+    token_files.write_token_files(table, str(tmp_path / "t"), words, 2, plain_letters=True)
+    own = Tokenizer.from_str(words.decode())
+    for r in spark.read.parquet(str(tmp_path / "t")).collect():
+        assert r.tokens == own.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for r in bpe.encode_texts(table, ranks).collect():
+        assert r.ids == own.encode_ordinary(texts[r.doc_id])
+
+
 def test_quality_votes(spark, nothing):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(rng.choice(WORDS, 30)) if i % 2 else "BUY!! NOW!! " * 12, i % 2) for i in range(200)]
