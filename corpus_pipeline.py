@@ -23,10 +23,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that are in no known language or have no letters."""
-    found = language.identify_languages(docs, language.fit_languages(docs), "doc_id",
-                                        declared_col="lang", host_col="source")
-    return _without(docs, found.where("language is null"))
+    """Leave out documents that are in no known language or have no letters.
+
+    Languages are known from the documents that name theirs. If none does, no
+    language can be told from another, and only documents without letters are
+    left out."""
+    languages = language.fit_languages(docs)
+    found = language.identify_languages(docs, languages, "doc_id", declared_col="lang", host_col="source")
+    names, _ = languages
+    return _without(docs, found.where("language is null" if names else "probability is null"))
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -120,7 +120,8 @@ def identify_languages(docs: DataFrame, languages: tuple[list[str], np.ndarray],
 
     Returns one row per document: doc_id, language and probability. Language is
     null for texts without letters and for those more like random letters than
-    like any known language.
+    like any known language, so for all texts if ``languages`` names none.
+    Probability is null only for texts without letters.
     """
     names, table = languages
     size = len(table)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rillet.llm import (bpe, contamination, curve, jaccard, language, line_runs, passages, quality,
                         token_files, vectors)
 
@@ -215,3 +216,13 @@ def test_languages(spark):
     got = language.identify_languages(language.page_evidence(pages), language.fit_languages(known), "page_id",
                                       declared_col="declared", host_col="host").collect()
     assert {r.doc_id: r.language for r in got} == {1: "en", 2: "fr", 3: None, 4: None}
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    # Made-up texts; none names its language.
+    table = spark.createDataFrame(
+        [(1, "the house and the garden", None, "a.example.com"), (2, "la maison et le jardin", None, None),
+         (3, "12 34", None, "a.example.com"), (4, None, None, None), (None, "no id", None, None)],
+        "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.known_language(spark, table, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, None}
