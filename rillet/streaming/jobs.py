@@ -57,11 +57,6 @@ def _line_tokens(spark: SparkSession, data_dir: str, files_per_batch: int | None
     return explode_tokens(lines, "line", ["line_id", "arrival_ts"])
 
 
-def _running_word_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    tokens = _line_tokens(spark, data_dir, files_per_batch)
-    return running_count_stream(tokens, "word", ["arrival_ts", "line_id"], "token_pos")
-
-
 def ingest(spark: SparkSession, data_dir: str, name: str, path: str,
            files_per_batch: int | None = None) -> str:
     """Append the files of a table that arrived since the last run to a table of
@@ -224,15 +219,27 @@ def ingest_lines_once(spark: SparkSession, data_dir: str, out_dir: str | None =
     return kept.select(*columns, "batch_no")
 
 
-def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Running word counts delivered record by record to a callback sink that
     also records the batch id, processing time and watermark (none is tracked
-    here, so it is null)."""
+    here, so it is null).
+
+    The counts of a word are 1, 2, ... in any order of arrival, so lines that
+    arrive later only add counts; each is delivered once, by the run that
+    first finds it."""
     path = out_dir or run_dir(spark, "word-count-callback")
-    counted = _running_word_counts(spark, data_dir).select("word", "running_count")
+    counted = text_lines.word_running_counts(
+        spark, ingest(spark, data_dir, "text_lines", path, files_per_batch)).select("word", "running_count")
+    table = table_path(path, "counts")
+    spark.createDataFrame([], counted.schema).write.mode("ignore").parquet(table)
+    known = spark.read.schema(counted.schema).parquet(table)
+    counted.join(known, ["word", "running_count"], "left_anti").write.mode("append").parquet(table)
+
     schema = pa.schema([("word", pa.string()), ("running_count", pa.int64())])
     sink = RecordContextSink(f"{path}/result", ["word", "running_count"], schema)
-    run_until_caught_up(counted.writeStream.foreach(sink).option("checkpointLocation", f"{path}/checkpoint"))
+    run_until_caught_up(stream_table(spark, path, "counts").writeStream.foreach(sink)
+                        .option("checkpointLocation", f"{path}/delivered"))
     return spark.read.parquet(f"{path}/result").select(
         "word", "running_count", F.col("batch_id").cast("long"), "processed_ts", "watermark")
 

@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from oracle import assert_same, duck
 from rillet.plans import events, feeds, scores, text_lines
@@ -74,6 +75,26 @@ def test_streams_with_late_files_equal_batch(spark, split_dir, tmp_path, stream,
         assert sorted(map(repr, got.collect())) == expected
 
 
+def test_callback_sink_gets_every_running_count_once(spark, split_dir, tmp_path):
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    lines = source / "text_lines.parquet"
+    lines.mkdir(parents=True)
+    for parts in ([1], [0, 2], []):  # the second run finds earlier lines, the third nothing new
+        for part in parts:
+            shutil.copy(f"{split_dir}/text_lines.parquet/part-{part}.parquet", lines)
+        got = jobs.word_count_callback_sink(spark, str(source), out_dir=out)
+        expected = text_lines.word_running_counts(spark, str(source))
+        assert rows(got.select("word", "running_count")) == rows(expected.select("word", "running_count"))
+
+
+def test_callback_sink_counts_hold_no_word_in_one_python_task(spark, sf_small, tmp_path, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("all rows of a word would be gathered in one frame")
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    got = jobs.word_count_callback_sink(spark, sf_small, out_dir=str(tmp_path / "out"))
+    assert got.count() == text_lines.word_running_counts(spark, sf_small).count()
+
+
 def test_lines_are_ingested_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         lines = jobs.ingest_lines_once(spark, odd_dir, out_dir=str(tmp_path / "once"))
