@@ -21,7 +21,7 @@ _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 #: Bytes of a window's hash that are compared, besides the eight of its anchor.
-HASH_BYTES = 6
+HASH_BYTES = 8
 
 
 def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:

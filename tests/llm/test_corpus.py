@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,15 @@ def test_documents_without_language_labels_are_kept(spark):
         "doc_id long, text string, lang string, source string")
     kept = corpus_pipeline.known_language(spark, table, "")
     assert {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
+def test_passages_are_told_apart_by_whole_hashes(monkeypatch):
+    # Hashes made up so that windows differ in their highest bits only.
+    monkeypatch.setattr(passages, "rolling_hashes", lambda words, size: (
+        np.arange(len(words) - size + 1, dtype=np.uint64) << np.uint64(48)) + np.uint64(7))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [" ".join(WORDS[:60])]})
+    size, sent = passages.HASH_BYTES, []
+    for runs in passages._window_runs(20)(iter([batch])):
+        for hashes in runs.column("hashes").to_pylist():
+            sent += [hashes[i:i + size] for i in range(0, len(hashes), size)]
+    assert len(sent) == len(set(sent)) == 41
