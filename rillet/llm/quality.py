@@ -31,7 +31,7 @@ _SHAPES = [(re.compile(p), s) for p, s in (
 def word_features(word: bytes) -> list[int]:
     """Hashed features of a word: itself and its shape (kinds of characters in
     their order, as in ``Aa.`` for ``The.``)."""
-    shape = word[:64]
+    shape = word
     for pattern, kind in _SHAPES:
         shape = pattern.sub(kind, shape)
     return [crc32(b"w" + word.lower()) % (FEATURES - 1) + 1, crc32(b"s" + shape) % (FEATURES - 1) + 1]
@@ -60,26 +60,32 @@ def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, feature = np.nonzero(table)
         offsets = pa.array(np.searchsorted(row, np.arange(len(table) + 1)), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(1), pa.ListArray.from_arrays(offsets, pa.array(feature, pa.int32())),
+            [batch.column(1), batch.column(2), pa.ListArray.from_arrays(offsets, pa.array(feature, pa.int32())),
              pa.ListArray.from_arrays(offsets, pa.array(table[row, feature]))],
-            ["label", "features", "weights"])
+            ["label", "place", "features", "weights"])
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-12)[:, None]
 
 
-def fit(labelled: DataFrame, text_col: str, label_col: str, id_col: str,
-        sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Projection, unit vectors and 0/1 labels of a sample of labelled rows.
+def fit(texts: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+        ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Projection, unit vectors and 0/1 labels of a sample of labelled texts.
 
-    The sample has the ``sample_rows`` rows whose ids have the smallest hashes;
-    only their feature counts come to the driver.
+    ``texts`` has doc_id and text, ``labels`` doc_id and label. The sample has
+    the ``sample_rows`` rows whose ids have the smallest hashes. They are chosen
+    by ids alone and then sent to the texts, so no other text moves; only
+    their feature counts come to the driver.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    sample = rows.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
-    found = sample.select(text_col, F.col(label_col).cast("int").alias("label")).mapInArrow(
-        _matrix_rows, "label int, features array<int>, weights array<float>").toPandas()
+    known = labels.where(F.col("label").isin(0, 1)).join(
+        texts.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    place = F.xxhash64("doc_id")
+    chosen = known.orderBy(place, "doc_id").limit(sample_rows)
+    found = texts.join(F.broadcast(chosen), "doc_id").select(
+        "text", F.col("label").cast("int"), place.alias("place")).mapInArrow(
+        _matrix_rows, "label int, place long, features array<int>, weights array<float>").toPandas()
+    found = found.sort_values(["place", "label"], ignore_index=True)
     table = np.zeros((len(found), FEATURES), np.float32)
     for i, (features, weights) in enumerate(zip(found["features"], found["weights"])):
         table[i, features] = weights
@@ -112,16 +118,18 @@ def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray,
     return scores
 
 
-def score_texts(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(doc_id, score) for every document: how likely its label is 1, from 0 to 1.
 
-    ``labelled`` has ids, texts and labels to learn from; rows without a text or
-    with a label other than 0 or 1 are left out. Only texts are inputs of a
-    score. Null and blank texts get the share of label 1 among the labels.
+    ``labels`` has ids of documents and their labels to learn from; documents
+    without a text and labels other than 0 or 1 are left out. Only texts are
+    inputs of a score. Null and blank texts get the share of label 1 among the
+    labels.
     """
-    model = docs.sparkSession.sparkContext.broadcast(
-        fit(labelled, text_col, label_col, id_col, sample_rows))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    model = docs.sparkSession.sparkContext.broadcast(fit(texts, labels.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).alias("label")), sample_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         projection, known, labels = model.value
@@ -132,5 +140,4 @@ def score_texts(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
                 [batch.column(0), pa.array(vote(vectors, known, labels).astype(np.float64))],
                 ["doc_id", "score"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
-                       ).mapInArrow(run, "doc_id long, score double")
+    return texts.mapInArrow(run, "doc_id long, score double")

@@ -67,8 +67,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", spread=False)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"], spread=False)
-    labelled = labels.where(~held_out).join(docs.select("doc_id", "text"), "doc_id")
-    return quality.score_texts(docs, labelled).select(
+    return quality.score_texts(docs, labels.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
