@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
@@ -83,22 +83,55 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles[:0]
 
 
-def _sketches(width: int, percent: int):
+def set_number(shingles: np.ndarray) -> int | None:
+    """A 64-bit name that equal sets share; None for an empty one."""
+    if not len(shingles):
+        return None
+    return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def _set_numbers(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = list(text_shingles(batch.column(1), width))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
+                 pa.array(list(map(set_number, sets)), pa.int64())],
+                ["doc_id", "n_shingles", "set_id"])
+    return run
+
+
+def local_links(sets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer (set, key) rows that connect the same sets. Of the sets that share a
+    key only the smallest keeps it; the others share one new key with that set,
+    however many keys they have in common."""
+    order = np.lexsort((sets, keys))
+    sets, keys = sets[order], keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    least = sets[np.maximum.accumulate(np.where(new, np.arange(len(sets)), 0))]
+    pairs = np.unique(np.stack([sets[~new], least[~new]]), axis=1)
+    firsts = np.unique(pairs[1])
+    return (np.concatenate([sets[new], pairs[0], firsts]),
+            np.concatenate([keys[new], *(mix(x.view(np.uint64) + np.uint64(1)).view(np.int64)
+                                         for x in (pairs[1], firsts))]))
+
+
+def _cells(width: int, percent: int):
+    """(set_id, key) rows of the sketches. A task sends each distinct set once,
+    however many copies of it the task meets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, none = set(), np.zeros(0, np.int64)
         for batch in slices(batches):
-            sizes, sets, keys = [], [], []
-            for shingles in text_shingles(batch.column(1), width):
-                sizes.append(len(shingles))
-                total = np.array([shingles.sum() if len(shingles) else 0], np.uint64)
-                sets.append(int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
-                            if len(shingles) else None)
-                keys.append(sketch_keys(shingles, percent).view(np.int64))
-            ends = np.cumsum([0, *map(len, keys)])
+            owners, keys = [none], [none]
+            for shingles in text_shingles(batch.column(0), width):
+                number = set_number(shingles)
+                if number is not None and number not in sent:
+                    sent.add(number)
+                    keys.append(sketch_keys(shingles, percent).view(np.int64))
+                    owners.append(np.full(len(keys[-1]), number, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                list(map(pa.array, local_links(np.concatenate(owners), np.concatenate(keys)))),
+                ["set_id", "key"])
     return run
 
 
@@ -188,20 +221,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per document: doc_id, n_shingles (size of its set) and
     component_id (the smallest doc_id in its group). Words are runs of
     non-space characters, A-Z lower-cased. A null, empty or blank text has no
-    shingles and stays alone. Documents with equal sets count as one set
-    throughout, so copies cost nothing beyond their own row. No linked pair is
-    missed. Ids have to be distinct longs; a null id gives a null component.
+    shingles and stays alone. Documents with equal sets count as one set, so
+    copies cost no more than their own row and one sketch a task. No linked pair
+    is missed. Ids have to be distinct longs; a null id gives a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
     sketches, _ = store(texts.mapInArrow(
-        _sketches(width, percent),
-        "doc_id long, n_shingles long, set_id long, keys array<long>"), "sketches")
+        _set_numbers(width), "doc_id long, n_shingles long, set_id long"), "sets")
 
-    cells = sketches.select("set_id", F.explode("keys").alias("key"))
-    shared = (cells.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("high"))
-              .where("b < high").select("key", "b"))
-    candidates = cells.join(shared, "key").select(F.col("set_id").alias("a"), "b").where("a != b")
+    # one shuffle of the cells brings together the sets that share a key
+    cells = texts.select("text").mapInArrow(_cells(width, percent), "set_id long, key long")
+    least = F.min("set_id").over(Window.partitionBy("key"))
+    candidates = cells.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b")
     clusters = connected_components(candidates).select(
         F.col("id").alias("set_id"), F.col("component").alias("cluster"))
 
@@ -212,9 +244,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _shingle_rows(width), "set_id long, cluster long, shingles binary"), "shingles")
     linked = connected_components(_compare(clustered, percent)).withColumnRenamed("id", "set_id")
 
-    grouped = (sketches.select("doc_id", "n_shingles", "set_id").join(linked, "set_id", "left")
-               .withColumn("part", F.coalesce("component", "set_id")))
-    smallest = grouped.where("part is not null").groupBy("part").agg(
-        F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "part", "left").select(
+    # one row per set, so that a group of many copies is joined, never gathered
+    parts = sets.join(linked, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
+    smallest = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    named, _ = store(parts.join(smallest, "part").select("set_id", "component_id"), "groups")
+    return sketches.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
