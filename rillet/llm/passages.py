@@ -34,15 +34,42 @@ def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:count]) * powers(_INVERSE, count))
 
 
+class Earliest:
+    """The earliest (id, start) at which a task has met each content so far.
+    Once ``limit`` contents are held, the memory starts afresh."""
+
+    def __init__(self, limit: int = 2_000_000):
+        self.limit, self.keys = limit, np.zeros(0, np.uint64)
+        self.ids = self.starts = np.zeros(0, np.int64)
+
+    def met_before(self, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which of the distinct ``keys`` were met earlier; remembers the others."""
+        if len(self.keys) + len(keys) > self.limit:
+            self.__init__(self.limit)
+        place = np.searchsorted(self.keys, keys)
+        near = np.minimum(place, max(0, len(self.keys) - 1))
+        met = self.keys[near] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        earlier = met.copy()
+        old_ids, old_starts = self.ids[near[met]], self.starts[near[met]]
+        earlier[met] = (old_ids < ids[met]) | (old_ids == ids[met]) & (old_starts < starts[met])
+        moved = met & ~earlier
+        self.ids[near[moved]], self.starts[near[moved]] = ids[moved], starts[moved]
+        self.keys = np.insert(self.keys, place[~met], keys[~met])
+        self.ids = np.insert(self.ids, place[~met], ids[~met])
+        self.starts = np.insert(self.starts, place[~met], starts[~met])
+        return earlier
+
+
 def _window_runs(size: int):
     """Rows of consecutive windows that share an anchor, the first place of the
     smallest hash of a shorter window inside them. Equal windows have equal
     anchor hashes, so windows can be dealt out by them, one row for several
-    windows. Of equal runs in one batch only the earliest is dealt; the others
-    are known to repeat."""
+    windows. Of equal runs that a task meets only the first and earlier ones are
+    dealt; the others are known to repeat."""
     part = max(1, size * 3 // 10)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = Earliest()
         for batch in slices(batches):
             words, first = hashed_words(batch.column(1), PLAIN_WORDS)
             hashes = rolling_hashes(words, size)
@@ -73,15 +100,17 @@ def _window_runs(size: int):
             lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             known = np.zeros(len(order), bool)
             known[order] = (ids[lead] != ids[order]) | (starts[lead] != starts[order])
+            leads = order[new]
+            known[leads] = earliest.met_before(content[leads], ids[leads], starts[leads])
             sent = hashes[np.repeat(~known, lengths)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
             offsets = np.concatenate([[0], np.cumsum(np.where(known, 0, HASH_BYTES * lengths))])
             anchors[known] = mix(ids[known].astype(np.uint64))
+            stretch = np.where(known, lengths + size - 1, 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(starts, pa.int32()),
-                 pa.array(np.where(known, lengths + size - 1, 0), pa.int32()),
+                [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(starts + (stretch << 32)),
                  pa.Array.from_buffers(pa.binary(), len(ids), [
                      None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(sent.tobytes())])],
-                ["anchor", "doc_id", "start", "known", "hashes"])
+                ["anchor", "doc_id", "place", "hashes"])
     return run
 
 
@@ -91,8 +120,10 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     (start, length) of longer stretches."""
     runs = texts.where("doc_id is not null").mapInArrow(
         _window_runs(size),
-        "anchor long, doc_id long, start int, known int, hashes binary").repartition("anchor")
-    shared = runs.withColumn("others", F.count("*").over(Window.partitionBy("anchor")))
+        "anchor long, doc_id long, place long, hashes binary").repartition("anchor")
+    shared = runs.select("anchor", "doc_id", (F.col("place") % (1 << 32)).cast("int").alias("start"), "hashes",
+                         F.shiftright("place", 32).cast("int").alias("known"),
+                         F.count("*").over(Window.partitionBy("anchor")).alias("others"))
     count = F.greatest(F.expr(f"octet_length(hashes) div {HASH_BYTES}").cast("int"), F.lit(1))
     windows = shared.where("known > 0 or others > 1").select(
         "anchor", "doc_id", "start", "known", "hashes", F.explode(F.sequence(F.lit(0), count - 1)).alias("i")
