@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm import (bpe, contamination, curve, jaccard, language, line_runs, passages, quality,
-                        token_files, vectors)
+from rillet.llm import (bpe, contamination, curve, jaccard, language, line_runs, mixing, passages,
+                        quality, token_files, vectors)
 from rillet.llm.storage import store
+from rillet.operators.scan import null_safe_join
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
@@ -112,3 +113,18 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(
         pages, language.fit_languages(docs), "page_id", declared_col="declared",
         host_col="host").withColumnRenamed("doc_id", "page_id")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of the sources takes. The sources weigh
+    5, 2 and 1 in turn, in the order of their names."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"], spread=False)
+    sized, _ = store(docs.select("doc_id", "source", F.coalesce(
+        F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0)).cast("long").alias("size")), "words")
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    weights = sized.select("source").distinct().select(
+        "source", F.when(turn == 1, 5).when(turn == 2, 2).otherwise(1).alias("weight"))
+    stretches, targets = mixing.mix_sources(sized, weights)
+    taken = stretches.groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    return null_safe_join(sized, targets, ["source"]).join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
