@@ -145,21 +145,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     """Replace the text column by ``ids``, the token ids of the whole text.
 
     ``ranks`` is a vocabulary that has every single byte. Null and empty texts
-    have no ids. Special tokens are ordinary text. Other columns are kept.
+    have no ids. Special tokens are ordinary text. Other columns are kept, but
+    for one named ids.
     """
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, "ids")]
     rows = docs.select(*others, F.col(text_col))
-    schema = rows.drop(text_col).withColumn("ids", F.array().cast("array<int>")).schema
+    schema = docs.select(*others).withColumn("ids", F.array().cast("array<int>")).schema
     return rows.mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(ranks), pattern), schema)
 
 
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for; null ids give none."""
+    """Add ``decoded``, the bytes that the ids stand for, in place of a column of
+    that name; null ids give none."""
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
     lengths = np.array([len(t) for t in tokens])
     pieces = (np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths)
-    ordered = rows.select(*(c for c in rows.columns if c != ids_col), F.col(ids_col))
+    ordered = rows.select(*(c for c in rows.columns if c not in (ids_col, "decoded")), F.col(ids_col))
     schema = ordered.withColumn("decoded", F.lit(b"")).schema
     return ordered.mapInArrow(_decoder(rows.sparkSession.sparkContext.broadcast(pieces)), schema)

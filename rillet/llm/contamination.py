@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.filters import key_filter, passes
 from rillet.llm.storage import store
 from rillet.llm.tokens import ALNUM_WORDS, hashed_words, slices
 
-#: Up to so many distinct benchmark terms, only these are indexed; beyond, all.
-MOST_TERMS = 2_000_000
-
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
@@ -31,17 +29,15 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["item_id", "terms"])
 
 
-def _postings(wanted: np.ndarray | None):
+def _postings(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, first = hashed_words(batch.column(1), ALNUM_WORDS)
             terms, counts = words.view(np.int64), np.diff(first)
             row = np.repeat(np.arange(len(counts)), counts)
             place = np.arange(len(terms)) - first[row]
-            if wanted is not None and len(wanted):
-                at = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
-                hit = wanted[at] == terms
-                terms, row, place = terms[hit], row[hit], place[hit]
+            hit = passes(wanted, words)
+            terms, row, place = terms[hit], row[hit], place[hit]
             order = np.lexsort((terms, row))
             terms, row, place = terms[order], row[order], place[order]
             new = np.flatnonzero(np.concatenate(
@@ -69,11 +65,9 @@ def positional_index(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Write the index of the documents for the terms of ``items`` and read it
     back: (term, doc_id, places), and for each document a row without a term
-    that holds its number of words."""
-    terms = items.select("term").distinct()
-    wanted = None
-    if terms.limit(MOST_TERMS + 1).count() <= MOST_TERMS:
-        wanted = np.sort(terms.toPandas()["term"].to_numpy(np.int64))
+    that holds its number of words. Terms are told apart by a filter of bounded
+    size, so the index may hold a few more."""
+    wanted = key_filter(items.select("term").distinct())
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return store(texts.mapInArrow(
         _postings(wanted), "term long, doc_id long, places array<int>"), "index")[0]

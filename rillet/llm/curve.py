@@ -105,7 +105,8 @@ def curve_shards(rows: DataFrame, id_col: str, columns: list[str], shards: int,
     one cell are ordered by ``content_col``, a number, as far as given, so equal
     contents stay near each other, then by id. Null values share the first bin.
     The order is exact for distinct ids; rows that repeat an id follow each
-    other in any order.
+    other in any order. Columns of ``rows`` named curve, shard or slot are
+    replaced.
     """
     content = F.coalesce(F.col(content_col).cast("long"), F.lit(0)) if content_col else F.lit(0)
     part = (F.pmod(content, F.lit(CONTENT_PARTS)) * ID_PARTS

@@ -173,7 +173,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3, block: int =
                         F.greatest("begin", edge("block")).alias("low"),
                         F.least("end", edge("(block + 1)")).alias("high"))
     taken = F.least("high", F.col("edge") + F.col("take")) - F.col("low")
-    return cut.join(slots, ["source_no", "block"]).select(
+    # the planner takes the slots for small, as they grow from a few rows
+    return cut.join(slots.hint("merge"), ["source_no", "block"]).select(
         "shard", "source", "draw", "doc_id", (F.col("low") - F.col("begin")).alias("start"),
         taken.alias("length")).where("length > 0"), targets.drop("source_no")
 

@@ -75,13 +75,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of the documents, along a curve through language, source
-    and length."""
+    and length. Copies of a text are placed where the first of them belongs."""
     docs = read_table(spark, data_dir, "documents", spread=False)
     text = F.coalesce("text", F.lit("")).cast("binary")
     facts, _ = store(docs.select(
         "doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32")), "facts")
-    placed = curve.curve_shards(facts, "doc_id", ["lang", "source", "n_chars"], 16,
+    place, copies = ["lang", "source", "n_chars"], ["text_crc32", "size"]
+    first = facts.groupBy(*copies).agg(F.min_by(F.struct(*place), "doc_id").alias("first"))
+    together, _ = store(facts.drop(*place).join(first, copies).select(
+        "doc_id", *copies, "first.*"), "placed_facts")
+    placed = curve.curve_shards(together, "doc_id", place, 16,
                                 content_col="text_crc32")
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))

@@ -19,17 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm import filters
+from rillet.llm.filters import block_masks, merge_blocks
 from rillet.llm.storage import store
-from rillet.llm.tokens import mix, powers
+from rillet.llm.tokens import powers
 
 #: Words are runs of these letters: A to Z, a to z and U+00C0 to U+00FF.
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: Their code points after A to Z are lower-cased.
 ALPHABET = np.array([*range(0x61, 0x7B), *range(0xC0, 0x100)], np.uint64)
 
-#: The filters have a 64-bit block for so many words, and so many blocks in all
-#: at most (64 MB). With more words more edits pass them, and none is lost.
-WORDS_A_BLOCK, MOST_BLOCKS = 3, 1 << 23
 #: Edits that one task holds at a time.
 EDITS_AT_ONCE = 1 << 20
 
@@ -51,15 +50,6 @@ def letter_hashes(letters: np.ndarray) -> np.ndarray:
     return letters * powers(_BASE, letters.shape[1])
 
 
-def block_masks(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of a filter that each word belongs to, and its five bits there."""
-    spread = mix(hashes)
-    mask = np.zeros(hashes.shape, np.uint64)
-    for turn in range(5):
-        mask |= np.uint64(1) << ((spread >> np.uint64(6 * turn)) & np.uint64(63))
-    return ((spread >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32), mask
-
-
 def by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of the words of each length, and their letters as code points."""
     texts = words.to_pylist()
@@ -99,7 +89,7 @@ def _filter_bits(layout: dict[int, tuple[int, int]]):
                 first, blocks = layout[letters.shape[1]]
                 place, mask = block_masks(letter_hashes(letters).sum(axis=1), blocks)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(place.astype(np.int64) + first), pa.array(mask.view(np.int64))], ["block", "bits"])
+                    [pa.array(place + first), pa.array(mask.view(np.int64))], ["block", "bits"])
     return run
 
 
@@ -108,16 +98,13 @@ def vocabulary_filters(words: DataFrame) -> tuple[dict[int, tuple[int, int]], np
     and the blocks of all filters. Blocks are put together in Spark; only they
     come to the driver."""
     sizes = dict(words.groupBy(F.length("word")).count().toPandas().itertuples(index=False, name=None))
-    room = max(WORDS_A_BLOCK, sum(sizes.values()) / MOST_BLOCKS)
+    room = max(filters.KEYS_A_BLOCK, sum(sizes.values()) / filters.MOST_BLOCKS)
     layout, end = {}, 0
     for length, count in sorted(sizes.items()):
         blocks = int(count // room) + 1
         layout[length], end = (end, blocks), end + blocks
-    filled = words.select("word").mapInArrow(_filter_bits(layout), "block long, bits long").groupBy(
-        "block").agg(F.bit_or("bits").alias("bits")).toPandas()
-    table = np.zeros(end, np.uint64)
-    table[filled["block"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
-    return layout, table
+    filled = words.select("word").mapInArrow(_filter_bits(layout), "block long, bits long")
+    return layout, merge_blocks(filled, end)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -136,7 +123,7 @@ def near_words(words: DataFrame) -> DataFrame:
                         continue
                     first, blocks = layout.get(letters.shape[1] - (not new[0]), (0, 1))
                     block, mask = block_masks(hashes, blocks)
-                    known = (table[block.astype(np.int64) + first] & mask) == mask
+                    known = (table[block + first] & mask) == mask
                     for row, letter in zip(rows[known].tolist(), new[known].tolist()):
                         text = texts[row]
                         found.append(text)

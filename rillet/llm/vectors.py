@@ -36,19 +36,20 @@ def plan_passes(largest: int, cosine: float, miss: float) -> tuple[int, int]:
 
 
 def _signatures(bits: int, passes: int, seed: int):
+    def codes(vectors: np.ndarray) -> np.ndarray:
+        planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], bits * passes))
+        return (vectors @ planes > 0).reshape(len(vectors), passes, bits) @ (1 << np.arange(bits)[::-1])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = np.stack(batch.column(2).to_numpy(zero_copy_only=False)).astype(np.float64)
-            if planes is None:
-                planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], bits * passes))
-            positive = (vectors @ planes > 0).reshape(len(vectors), passes, bits)
-            codes = positive @ (1 << np.arange(bits)[::-1])
+            lengths = batch.column(2).value_lengths().to_numpy()
+            found = np.zeros((batch.num_rows, passes), np.int32)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                flat = batch.column(2).take(pa.array(rows)).flatten().to_numpy()
+                found[rows] = codes(flat.reshape(len(rows), length))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))],
-                [*batch.schema.names, "codes"])
+                [*batch.columns, pa.array(list(found), pa.list_(pa.int32()))], [*batch.schema.names, "codes"])
     return run
 
 
@@ -86,12 +87,13 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     Returns one row per vector: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable by links) and kept (it is that one).
     Vectors that are null or zero, or hold null or non-finite components, and
-    those without a group link with nothing. All vectors need the same length.
+    those without a group link with nothing, nor do vectors of unequal length.
     Equal vectors are compared as one. Cosines are exact, so no link is false;
     a pair at the threshold is missed with probability ``miss`` at most.
     """
-    every = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(group_col).alias("grp"),
-                        F.col(vector_col).cast("array<double>").alias("vector"))
+    every = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.when(
+        F.col(group_col).isNotNull(), F.struct(F.col(group_col).alias("name"), F.size(vector_col).alias("length"))
+    ).alias("grp"), F.col(vector_col).cast("array<double>").alias("vector"))
     infinite = float("inf")
     sound = (F.col("grp").isNotNull() & F.col("vector").isNotNull() & F.col("vec_id").isNotNull()
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite))

@@ -119,7 +119,7 @@ def test_vectors(spark):
     centres = rng.standard_normal((20, 8))
     rows = [(i, [float(x) for x in centres[i % 20] + rng.standard_normal(8) * 0.1], i % 2) for i in range(160)]
     rows += [(200, rows[0][1], 0), (201, None, 0), (202, [0.0] * 8, 0), (203, [float("nan")] * 8, 0),
-             (204, [None] * 8, 0), (205, rows[0][1], None)]
+             (204, [None] * 8, 0), (205, rows[0][1], None), (206, rows[0][1][:5], 0), (207, [], 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()}
     sound = {i: np.array(v, np.float32).astype(float) for i, v, g in rows if i <= 200}
@@ -133,10 +133,32 @@ def test_vectors(spark):
             reached |= new
             todo += new
         assert got[i] == (len(near), min(reached))
-    assert all(got[i] == (0, i) for i in range(201, 206))
+    assert all(got[i] == (0, i) for i in range(201, 208))
     assert vectors.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_benchmark_without_texts_finds_nothing(docs):
+    # an index for no terms holds no more than the lengths of the documents
+    items = docs.where("false").select(F.lit("x").alias("item_id"), "text")
+    rows = contamination.contaminated_documents(docs, items).collect()
+    assert len(rows) == docs.count() and not any(r.n_hit or r.item_ids or r.contaminated for r in rows)
+    terms = contamination.item_terms(items, "item_id", "text")
+    assert contamination.positional_index(docs, terms).where("term is not null").count() == 0
+
+
+def test_shard_files_cover_narrow_ranges(spark, tmp_path):
+    import pyarrow.dataset as ds
+    rows = spark.range(4000).select("id", (F.col("id") * 7919 % 997).alias("x"), (F.col("id") * 104729 % 991).alias("y"))
+    placed = curve.curve_shards(rows, "id", ["x", "y"], 16)
+    curve.write_shards(placed, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(tuple, back.select("id", "shard", "slot").collect())) == sorted(
+        map(tuple, placed.select("id", "shard", "slot").collect()))
+    files = list(ds.dataset(str(tmp_path / "shards"), partitioning="hive").get_fragments())
+    wanted = (ds.field("x") < 100) & (ds.field("y") < 100)
+    assert sum(bool(f.split_by_row_group(wanted)) for f in files) <= len(files) // 4
+
+
 def test_hilbert_shards(spark, docs):
     cells = spark.range(64).select((F.col("id") % 8).alias("x"), (F.col("id") / 8).cast("long").alias("y"))
     walk = cells.withColumn("at", curve.hilbert_index([F.col("x"), F.col("y")], 3)).orderBy("at").collect()
@@ -219,6 +241,66 @@ def test_languages(spark):
     assert {r.doc_id: r.language for r in got} == {1: "en", 2: "fr", 3: None, 4: None}
 
 
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, tmp_path_factory):
+    """Made-up documents with nulls, copies, a repeated row and clashing columns."""
+    folder = tmp_path_factory.mktemp("corpus")
+    spark.createDataFrame([("long", PHRASE), ("none", None)], "item_id string, text string").write.parquet(
+        str(folder / "benchmark.parquet"))
+    rows = [(i, t, "en", "a.example.com", len(t or ""), i, "x", i) for i, t in enumerate(TEXTS)]
+    table = spark.createDataFrame(rows + rows[3:4], "doc_id long, text string, lang string, source string, "
+                                                    "n_chars long, cut long, ids string, component_id long")
+    return table.repartition(2), str(folder)
+
+
+def test_lines_stage(spark, corpus):
+    docs, folder = corpus
+    # Made-up copies of two lines in ten more documents.
+    more = docs.where("doc_id = 0").drop("doc_id", "text").crossJoin(spark.range(100, 110).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("shared line\n own "), "id").alias("text"))).select(docs.columns)
+    alone = more.withColumn("doc_id", F.col("doc_id") + 100).withColumn("text", F.lit("SHARED line"))
+    kept = STAGES["lines"](spark, docs.union(more.union(alone).withColumn("n_chars", F.length("text"))), folder)
+    assert kept.schema.names == docs.schema.names
+    texts = [(r.doc_id, r.text, r.n_chars) for r in kept.collect()]
+    assert sum("shared line" in (t or "").lower() for _, t, _ in texts) == 1
+    assert {i for i, _, _ in texts} >= set(range(len(TEXTS))) | set(range(101, 110))
+    assert all(n == len(t) for _, t, n in texts if t is not None)
+    assert STAGES["lines"](spark, docs.where("false"), folder).count() == 0
+
+
+def test_near_duplicates_stage(spark, corpus):
+    docs, folder = corpus
+    kept = STAGES["near duplicates"](spark, docs, folder)
+    assert kept.schema.names == docs.schema.names
+    groups = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    ids = [r.doc_id for r in kept.collect()]
+    assert set(ids) == {i for i, c in groups.items() if i == c} and ids.count(3) == 2
+    assert {18, 19, 20, 21}.isdisjoint(ids) and {22, 23, 24} <= set(ids)
+
+
+def test_benchmarks_stage(spark, corpus):
+    docs, folder = corpus
+    kept = STAGES["benchmarks"](spark, docs, folder)
+    assert kept.schema.names == docs.schema.names
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(TEXTS) if PHRASE not in (t or "")}
+
+
+def test_tokens_stage(spark, corpus):
+    docs, folder = corpus
+    rows = STAGES["tokens"](spark, docs, folder).collect()
+    assert len(rows) == len(TEXTS) + 1
+    assert all(r.text == (TEXTS[r.doc_id] or "") and r.n_tokens == len(r.ids) for r in rows)
+
+
+def test_encoding_replaces_a_column_of_ids(corpus):
+    ranks = {bytes([i]): i for i in range(256)}
+    table = bpe.encode_texts(corpus[0], ranks).withColumn("decoded", F.lit(1))
+    assert {bytes(r.decoded) for r in bpe.decode_ids(table, ranks).collect()} == {(t or "").encode() for t in TEXTS}
+
+
 def test_documents_without_language_labels_are_kept(spark):
     # Made-up texts; none names its language.
     table = spark.createDataFrame(

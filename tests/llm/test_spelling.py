@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from rillet.llm import spelling
+from rillet.llm import filters, spelling
 
 
 def near(a, b):
@@ -61,7 +61,7 @@ def test_variants_equal_comparison_of_all_words(spark, texts):
 
 
 def test_a_full_filter_loses_nothing(spark, texts, monkeypatch):
-    monkeypatch.setattr(spelling, "MOST_BLOCKS", 4)
+    monkeypatch.setattr(filters, "MOST_BLOCKS", 4)
     words = spelling.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
     known = [r.word for r in words.collect()]
     pairs = [tuple(r) for r in spelling.near_words(words.where("length(word) < 99")).collect()]
