@@ -38,13 +38,12 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Take lines that ten or more documents share out of all but one of them,
     and leave out documents that had no other lines."""
     cut = line_runs.drop_common_lines(docs.select("doc_id", "text"), least_docs=10, keep_one=True)
-    changed = cut.where("n_dropped > 0").select("doc_id", F.col("kept_text"), F.lit(True).alias("cut")
-                                                ).dropDuplicates(["doc_id"])
-    text = F.when(F.col("cut"), F.col("kept_text")).otherwise(F.col("text"))
-    length = F.when(F.col("cut"), F.length("kept_text")).otherwise(F.col("n_chars"))
-    return (docs.join(changed, "doc_id", "left").where("cut is null or kept_text is not null")
-            .withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-            .withColumn("text", text).select(*docs.columns))
+    changed = cut.where("n_dropped > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
+    both = docs.alias("own").join(changed.alias("cut"), F.col("own.doc_id") == F.col("cut.doc_id"), "left")
+    new = {"text": F.col("cut.kept_text"), "n_chars": F.length("cut.kept_text").cast(docs.schema["n_chars"].dataType)}
+    return both.where("cut.doc_id is null or cut.kept_text is not null").select(*(
+        F.when(F.col("cut.doc_id").isNotNull(), new[c]).otherwise(F.col(f"own.`{c}`")).alias(c) if c in new
+        else F.col(f"own.`{c}`") for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
