@@ -5,8 +5,10 @@ out over cells and XORs the hashes in each: one differing shingle changes one
 cell, so the number of differing cells never exceeds the symmetric difference
 of two sets. Sets of similar size are sketched with more cells than a linkable
 pair can differ in, so such a pair agrees in a filled cell, and an equi-join on
-cells finds it (pigeonhole). What the cells bring together is then compared
-exactly.
+cells finds it (pigeonhole). Long texts that share a passage agree in a cell as
+well, so sketches of one bit a cell, whose Hamming distance is no larger than the
+symmetric difference either, take what the cells bring together apart again. What
+is left is compared exactly.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from rillet.llm.components import connected_components
 from rillet.llm.storage import store
 from rillet.llm.tokens import LOWER_WORDS, hashed_words, mix, slices
 
+_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("bits", pa.binary())]))
+#: Popular shingles are told apart by so many bits.
+POPULAR_BITS = 20
 #: Shingles that are compared in one task at most (of each of two blocks).
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 @lru_cache(maxsize=4)
@@ -59,30 +64,64 @@ def text_shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield hashes[:0]
 
 
-def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The join keys of a set: its filled cells in its own size band and, if a
-    smaller partner may lie there, in the band below."""
+def sketch_keys(shingles: np.ndarray, percent: int, popular: np.ndarray) -> np.ndarray:
+    """The join keys of a set: cells of its sketch in its own size band and, if a
+    smaller partner may lie there, in the band below.
+
+    If two linked sets differ in at most ``differ`` cells, one of any
+    ``differ`` + 1 filled cells of either is the same in the other. Both send
+    those that hold the rarest shingles, in the order that ``popular`` gives, so
+    they have one in common, while passages that many texts share stay out."""
     size, ends = len(shingles), size_bands(percent)
     band = int(np.searchsorted(ends, size, "right")) - 1
-    keys = []
+    rarity, keys = popular[shingles >> np.uint64(64 - POPULAR_BITS)], []
     for b in (band, band - 1):
         if b < 0 or b < band and size * percent > 100 * (int(ends[band]) - 1):
             continue
         differ = (int(ends[b + 1]) - 1) * (100 - percent) // percent
         if not differ:
             continue  # only equal sets link there
-        cells = differ + 1 + differ // 7 + 6
+        cells = 2 * (differ + 1) + 6
         cell = (mix(shingles + np.uint64(b + 1)) % np.uint64(cells)).astype(np.int64)
-        parity, filled = np.zeros(cells, np.uint64), np.zeros(cells, bool)
+        parity, rarest = np.zeros(cells, np.uint64), np.full(cells, np.iinfo(popular.dtype).max)
         np.bitwise_xor.at(parity, cell, shingles)
+        np.minimum.at(rarest, cell, rarity)
+        filled = np.zeros(cells, bool)
         filled[cell] = True
-        if filled.sum() <= differ:
-            filled[:] = True  # rare: empty cells have to count as well
         name = np.arange(cells, dtype=np.uint64) + np.uint64(b << 40)
-        keys.append(mix(parity + mix(name))[filled])
+        values = mix(parity + mix(name))
+        if filled.sum() > differ:  # else, which is rare, empty cells have to count as well
+            order = np.lexsort((values, rarest, ~filled))
+            values = values[order[:differ + 1]]
+        keys.append(values)
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def _count_popular(width: int):
+    """Shingles that a task meets far more often than others, by the first bits
+    of their hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << POPULAR_BITS, np.int64)
+        for batch in batches:
+            for part in slices(iter([batch])):
+                found = np.concatenate([np.zeros(0, np.uint64), *text_shingles(part.column(0), width)])
+                counts += np.bincount((found >> np.uint64(64 - POPULAR_BITS)).astype(np.int64),
+                                      minlength=len(counts))
+        often = np.flatnonzero(counts > 4 * counts.mean() + 16)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["part", "uses"])
+    return run
+
+
+def popular_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """About how often popular shingles occur, by the first bits of their hashes;
+    0 for all others. It only orders cells, so it need not be exact."""
+    found = texts.select("text").mapInArrow(_count_popular(width), "part long, uses long").groupBy(
+        "part").agg(F.sum("uses").alias("uses")).toPandas()
+    table = np.zeros(1 << POPULAR_BITS, np.int64)
+    table[found["part"].to_numpy(np.int64)] = found["uses"].to_numpy(np.int64)
+    return table
+
+
 def set_number(shingles: np.ndarray) -> int | None:
     """A 64-bit name that equal sets share; None for an empty one."""
     if not len(shingles):
@@ -90,14 +129,52 @@ def set_number(shingles: np.ndarray) -> int | None:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _set_numbers(width: int):
+def bit_sketches(shingles: np.ndarray, percent: int) -> list[tuple[int, bytes]]:
+    """(band, sketch) for the set's own size band and the one below, as in
+    :func:`sketch_keys`. A sketch is the set's size and a parity bit for each of
+    as many cells as the largest set of the band has shingles."""
+    size, ends, found = len(shingles), size_bands(percent), []
+    band = int(np.searchsorted(ends, size, "right")) - 1
+    for b in (band, band - 1):
+        if b >= 0 and (b == band or size * percent <= 100 * (int(ends[band]) - 1)):
+            cells = -(-int(ends[b + 1]) // 64) * 64
+            parity = np.bincount((mix(shingles + np.uint64(b + 1 << 20)) % np.uint64(cells)).astype(np.int64),
+                                 minlength=cells) & 1
+            found.append((b, size.to_bytes(8, "little") + np.packbits(parity.astype(np.uint8)).tobytes()))
+    return found
+
+
+def link_sketches(sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each bit sketch of a band the position of one that stands for its
+    component, where sketches link if their sets may be similar enough."""
+    table = np.stack(sketches)
+    order = np.argsort(table[:, 0], kind="stable")
+    sizes, bits, root = table[order, 0].astype(np.int64), table[order, 1:], np.arange(len(table))
+    for i in range(len(table) - 1):
+        stop = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
+        near = np.flatnonzero(root[i + 1:stop] != root[i]) + i + 1
+        if not len(near):
+            continue
+        apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        linked = apart * (100 + percent) <= (sizes[i] + sizes[near]) * (100 - percent)
+        roots = np.unique(root[near[linked]])
+        if len(roots):
+            root[np.isin(root, roots)] = root[i]
+    result = np.empty(len(table), np.int64)
+    result[order] = order[root]
+    return result
+
+
+def _set_numbers(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(text_shingles(batch.column(1), width))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array(list(map(set_number, sets)), pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                 pa.array(list(map(set_number, sets)), pa.int64()),
+                 pa.array([[{"band": b, "bits": x} for b, x in bit_sketches(s, percent)] if len(s) else []
+                           for s in sets], _SKETCHES)],
+                ["doc_id", "n_shingles", "set_id", "sketches"])
     return run
 
 
@@ -116,7 +193,7 @@ def local_links(sets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
                                          for x in (pairs[1], firsts))]))
 
 
-def _cells(width: int, percent: int):
+def _cells(width: int, percent: int, popular):
     """(set_id, key) rows of the sketches. A task sends each distinct set once,
     however many copies of it the task meets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +204,7 @@ def _cells(width: int, percent: int):
                 number = set_number(shingles)
                 if number is not None and number not in sent:
                     sent.add(number)
-                    keys.append(sketch_keys(shingles, percent).view(np.int64))
+                    keys.append(sketch_keys(shingles, percent, popular.value).view(np.int64))
                     owners.append(np.full(len(keys[-1]), number, np.int64))
             yield pa.RecordBatch.from_arrays(
                 list(map(pa.array, local_links(np.concatenate(owners), np.concatenate(keys)))),
@@ -141,7 +218,7 @@ def _shingle_rows(width: int):
             sets = [s.tobytes() for s in text_shingles(batch.column(2), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
-                ["set_id", "cluster", "shingles"])
+                ["set_id", "cluster", "items"])
     return run
 
 
@@ -173,21 +250,21 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def _link_blocks(percent: int):
+def _link_blocks(link, percent: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["set_id"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-        pairs = pd.DataFrame({"a": ids, "b": ids[link_sets(sets, percent)]})
+        sets = [np.frombuffer(s, np.uint64) for s in block["items"]]
+        pairs = pd.DataFrame({"a": ids, "b": ids[link(sets, percent)]})
         return pairs[pairs["a"] != pairs["b"]]
     return run
 
 
-def _compare(clustered: DataFrame, percent: int) -> DataFrame:
-    """Links among the sets of each cluster, as (a, b) pairs that keep its
-    components. A cluster too large for one task is cut into blocks: each is
+def _compare(clustered: DataFrame, link, percent: int) -> DataFrame:
+    """Links that ``link`` finds among the sets of each cluster, as (a, b) pairs
+    that keep its components. ``items`` holds 64-bit values of each set. A cluster too large for one task is cut into blocks: each is
     compared with itself and the cluster's first set; only if that leaves more
     than one component are the blocks compared with one another."""
-    size = F.expr("octet_length(shingles) div 8")
+    size = F.expr("octet_length(items) div 8")
     clusters = clustered.groupBy("cluster").agg(
         F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int").alias("blocks"),
         F.min("set_id").alias("first"))
@@ -197,7 +274,7 @@ def _compare(clustered: DataFrame, percent: int) -> DataFrame:
         F.col("set_id") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1))
         .otherwise(F.array("block"))))
     links, _ = store(alone.groupBy("cluster", "block").applyInPandas(
-        _link_blocks(percent), "a long, b long"), "links")
+        _link_blocks(link, percent), "a long, b long"), "links")
     if clusters.where("blocks > 1").isEmpty():
         return links
     whole = dealt.where("blocks > 1").join(
@@ -210,7 +287,7 @@ def _compare(clustered: DataFrame, percent: int) -> DataFrame:
                .withColumn("low", F.least("block", "other"))
                .withColumn("high", F.greatest("block", "other")))
     return links.union(crossed.groupBy("cluster", "low", "high").applyInPandas(
-        _link_blocks(percent), "a long, b long"))
+        _link_blocks(link, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -228,21 +305,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
     sketches, _ = store(texts.mapInArrow(
-        _set_numbers(width), "doc_id long, n_shingles long, set_id long"), "sets")
+        _set_numbers(width, percent), "doc_id long, n_shingles long, set_id long, "
+                                      "sketches array<struct<band:int,bits:binary>>"), "sets")
 
     # one shuffle of the cells brings together the sets that share a key
-    cells = texts.select("text").mapInArrow(_cells(width, percent), "set_id long, key long")
+    popular = docs.sparkSession.sparkContext.broadcast(popular_shingles(texts, width))
+    cells = texts.select("text").mapInArrow(_cells(width, percent, popular), "set_id long, key long")
     least = F.min("set_id").over(Window.partitionBy("key"))
     candidates = cells.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b")
-    clusters = connected_components(candidates).select(
-        F.col("id").alias("set_id"), F.col("component").alias("cluster"))
+    joined = connected_components(candidates).withColumnRenamed("id", "set_id")
 
     sets = sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"))
+    bands, _ = store(sets.join(joined, "set_id").join(sketches.select("doc_id", "sketches"), "doc_id").select(
+        "set_id", "component", F.inline("sketches")).select(
+        "set_id", F.xxhash64("component", "band").alias("cluster"), F.col("bits").alias("items")), "bands")
+    clusters = connected_components(_compare(bands, link_sketches, percent)).select(
+        F.col("id").alias("set_id"), F.col("component").alias("cluster"))
     chosen = sets.join(clusters, "set_id").join(texts, "doc_id").select("set_id", "cluster", "text")
     clustered, _ = store(chosen.mapInArrow(
-        _shingle_rows(width), "set_id long, cluster long, shingles binary"), "shingles")
-    linked = connected_components(_compare(clustered, percent)).withColumnRenamed("id", "set_id")
+        _shingle_rows(width), "set_id long, cluster long, items binary"), "shingles")
+    linked = connected_components(_compare(clustered, link_sets, percent)).withColumnRenamed("id", "set_id")
 
     # one row per set, so that a group of many copies is joined, never gathered
     parts = sets.join(linked, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
