@@ -7,9 +7,13 @@ Arrival order is (arrival_ts, seq); words are keys exactly as given.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.callbacks import cogroup_sessions
 from rillet.operators.scan import BUCKET, RunningConcat, RunningSum, ordered_scan
 from rillet.operators.sessions import (first_value_per_key, session_bags, session_pairs,
                                        session_pairs_each, session_snapshots, session_summary,
@@ -99,6 +103,15 @@ WINDOW w AS (PARTITION BY word, session_no ORDER BY session_pos
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+FEED_RECONCILE_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY word, session_no, side ORDER BY session_pos) AS k
+  FROM ({FEED_SESSIONS_SQL}))
+SELECT word, session_no, k, l.seq AS left_seq, l.n AS left_n, r.seq AS right_seq, r.n AS right_n
+FROM (SELECT * FROM numbered WHERE side = 'L') l
+FULL JOIN (SELECT * FROM numbered WHERE side = 'R') r USING (word, session_no, k)
+"""
+
 CONNECT_FIRST_SEEN_SQL = """
 SELECT f.seq, f.word, w.first_n, f.word || w.first_n AS text
 FROM feed_words f
@@ -215,3 +228,22 @@ def connect_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     left = feeds.where(F.col("side") == "L").select("seq", "word")
     return left.join(first, "word").select(
         "seq", "word", "first_n", F.concat("word", F.col("first_n").cast("string")).alias("text"))
+
+
+def match_in_order(lefts: Iterator, rights: Iterator) -> Iterator[tuple]:
+    """The first left row with the first right row, the second with the second,
+    and so on; rows without a partner stand alone."""
+    none = (None, None)
+    for k, (a, b) in enumerate(zip_longest(lefts, rights), 1):
+        yield (k, *(a[:2] if a else none), *(b[:2] if b else none))
+
+
+def feed_reconcile(spark: SparkSession, data_dir: str, gap_seconds: float = GAP_SECONDS,
+                   match: Callable[[Iterator, Iterator], Iterable[tuple]] = match_in_order) -> DataFrame:
+    """Match the rows of the two feeds within every word session. ``match`` gets
+    the left and the right rows (seq, n) of a session in order of arrival and
+    returns (k, left seq, left n, right seq, right n) for each match and each
+    row that stays alone."""
+    return cogroup_sessions(
+        sessions(_feeds(spark, data_dir), gap_seconds), ["word"], "side", ["seq", "n"], match,
+        "k long, left_seq long, left_n int, right_seq long, right_n int")

@@ -7,13 +7,15 @@ counts again right after its original.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timefn import time_bucket
+from rillet.operators.callbacks import ordered_fold
 from rillet.operators.count_windows import (complete_window_rows, merge_accumulators,
                                             newest_first_names, window_aggregate)
 from rillet.operators.rolling import rolling, winner_key
@@ -328,3 +330,29 @@ def accumulator_merge(spark: SparkSession, data_dir: str, size: int = 2,
     windows = count_window_aggregate(spark, data_dir, size, bucket_seconds)
     merged = merge_accumulators(windows, ["key"], "names", "score_sum")
     return merged.select("key", F.col("windows").cast("long"), "names", "score_sum")
+
+
+def drift_alarms(target: int, limit: int) -> Callable[[tuple, Any], tuple[tuple, list[tuple]]]:
+    """A fold over scores: the level gains what each score is above ``target``,
+    never falls below 0, and raises an alarm and starts again above ``limit``.
+    The state is (level, alarms so far, records since the last one)."""
+    def step(state: tuple, row: Any) -> tuple[tuple, list[tuple]]:
+        level, alarms, records = state
+        records += 1
+        if row.score is not None:
+            level = max(0, level + row.score - target)
+        if level > limit:
+            return (0, alarms + 1, 0), [(alarms + 1, row.seq, level, records)]
+        return (level, alarms, records), []
+    return step
+
+
+def score_drift_alarms(spark: SparkSession, data_dir: str, target: int = 50, limit: int = 100,
+                       seed: Any = (0, 0, 0), step: Callable[[Any, Any], tuple[Any, Iterable[tuple]]] | None = None
+                       ) -> DataFrame:
+    """Fold each key's records in order of arrival and give out the alarms:
+    their number, the record, the level and the records since the last alarm.
+    ``step`` and ``seed`` replace the fold (see :func:`drift_alarms`)."""
+    records = _scores(spark, data_dir).select("key", *ORDER, "score")
+    return ordered_fold(records, ["key"], ORDER, ["seq", "score"], seed, step or drift_alarms(target, limit),
+                        "alarm_no long, seq long, level long, records long")

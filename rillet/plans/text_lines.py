@@ -278,6 +278,18 @@ def word_totals_custom_format(spark: SparkSession, data_dir: str, out_dir: str |
     return read_text_records(spark, path)
 
 
+WORD_ALERTS_SQL = f"""
+WITH received AS (
+  SELECT *, 1 AS batch_no FROM text_batch_1 UNION ALL BY NAME SELECT *, 2 AS batch_no FROM text_batch_2
+  UNION ALL BY NAME SELECT *, 3 AS batch_no FROM text_batch_3),
+tokens AS (
+  SELECT batch_no, line_id, channel, arrival_ts, copy, unnest({_TOKENS_EXPR}) AS word,
+         CAST(generate_subscripts({_TOKENS_EXPR}, 1) - 1 AS INTEGER) AS token_pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY batch_no, line_id) AS copy FROM received))
+SELECT word, CAST(batch_no AS INTEGER) AS batch_no, line_id, token_pos, channel, arrival_ts FROM tokens
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY batch_no, arrival_ts, line_id, copy, token_pos) = 20
+"""
+
 LINES_ONCE_SQL = """
 SELECT line_id, channel, arrival_ts, line, CAST(batch_no AS INTEGER) AS batch_no
 FROM (SELECT *, 1 AS batch_no FROM text_batch_1 UNION ALL BY NAME SELECT *, 2 AS batch_no FROM text_batch_2

@@ -26,6 +26,7 @@ from rillet.operators.words import explode_tokens
 from rillet.plans import events, feeds, ranges, scores, text_lines
 from rillet.session import run_dir
 from rillet.sinks.callback import RecordContextSink
+from rillet.sinks.ledger import LineWriter, RowHandler, deliver_once
 from rillet.sources.counters import register_counters
 from rillet.sources.tables import read_table, stream_table, table_path
 from rillet.streaming.state import running_count_stream
@@ -244,6 +245,64 @@ def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str |
         "word", "running_count", F.col("batch_id").cast("long"), "processed_ts", "watermark")
 
 
+def _word_alerts(lines: DataFrame, counts: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Occurrence number ``threshold`` of every word that reaches it in new
+    ``lines``, after the occurrences in ``counts`` (word, cnt); and the counts
+    with those of the lines. Only the first occurrences of a word move."""
+    record = ["arrival_ts", "line_id", "channel", "line"]
+    copies = lines.groupBy(*record).count().select(*record, F.explode(F.sequence(
+        F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    tokens = explode_tokens(copies, "line", ["arrival_ts", "line_id", "channel", "copy"])
+    order = Window.partitionBy("word").orderBy("arrival_ts", "line_id", "copy", "token_pos")
+    early = tokens.withColumn("place", F.row_number().over(order)).where(F.col("place") <= threshold)
+    reached = early.join(counts, "word", "left").where(
+        F.coalesce("cnt", F.lit(0)) + F.col("place") == threshold)
+    new = explode_tokens(lines, "line", []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return (reached.select("word", "line_id", F.col("token_pos").cast("int"), "channel", "arrival_ts"),
+            counts.union(new.select("word", "cnt")).groupBy("word").agg(F.sum("cnt").alias("cnt")))
+
+
+def word_alerts(spark: SparkSession, data_dir: str, threshold: int = 20, handler: RowHandler | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Call ``handler`` once for every word, when it occurs for the
+    ``threshold``-th time in lines that arrive in three successive tables.
+
+    Each run reads new files only: it adds their words to the counts of the run
+    before, writes the alerts to a table, and hands over those that no run has
+    handed over yet. Without a handler, alerts go to text files under
+    ``messages``. Returns all alerts."""
+    path = out_dir or run_dir(spark, "word-alerts")
+    handler = handler or LineWriter(f"{path}/messages")
+    before = spark.createDataFrame([], "word string, cnt long")
+    alerts = "word string, line_id long, token_pos int, channel string, arrival_ts timestamp"
+
+    for n in (1, 2, 3):
+        def count(batch: DataFrame, batch_id: int, n: int = n, before: DataFrame = before) -> None:
+            if batch_id:
+                before = spark.read.parquet(f"{path}/counts/{n}/{batch_id - 1}")
+            reached, counts = _word_alerts(batch, before, threshold)
+            counts.write.mode("overwrite").parquet(f"{path}/counts/{n}/{batch_id}")
+            written = f"{path}/alerts/batch_no={n}/batch_id={batch_id}"
+            reached.write.mode("overwrite").parquet(written)
+            deliver_once(spark.read.schema(alerts).parquet(written).withColumn("batch_no", F.lit(n)), ["word"],
+                         handler, f"{path}/ledger")
+
+        run_until_caught_up(stream_table(spark, data_dir, f"text_batch_{n}").writeStream.foreachBatch(count)
+                            .option("checkpointLocation", f"{path}/checkpoint/{n}"))
+        last = latest_batch(spark, f"{path}/counts/{n}")
+        before = spark.read.parquet(last) if last else before
+    return spark.read.schema(f"{alerts}, batch_no int").parquet(f"{path}/alerts").select(
+        "word", "batch_no", "line_id", "token_pos", "channel", "arrival_ts")
+
+
+def latest_batch(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder with the highest number, if there is one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    numbers = [int(s.getPath().getName()) for s in files.listStatus(path)] if files.exists(path) else []
+    return f"{folder}/{max(numbers)}" if numbers else None
+
+
 def stream_word_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Word totals maintained as lines stream in. Each micro-batch upserts the

@@ -23,6 +23,7 @@ PAIRS = [
     (text_lines.word_pair_totals, text_lines.WORD_PAIR_TOTALS_SQL),
     (text_lines.daily_trending_words, text_lines.DAILY_TRENDING_WORDS_SQL),
     (events.purchase_last_click, events.PURCHASE_LAST_CLICK_SQL),
+    (jobs.word_alerts, text_lines.WORD_ALERTS_SQL),
     (jobs.stamped_hourly_counts, stamped.STAMPED_HOURLY_COUNTS_SQL),
     (jobs.count_windows_over_batches, scores.WINDOWS_OVER_BATCHES_SQL),
     (documents.document_lines, documents.DOCUMENT_LINES_SQL),
@@ -46,6 +47,7 @@ PAIRS = [
     (feeds.session_join, feeds.SESSION_JOIN_SQL),
     (feeds.session_join_each, feeds.SESSION_JOIN_EACH_SQL),
     (feeds.session_cogroup, feeds.SESSION_COGROUP_SQL),
+    (feeds.feed_reconcile, feeds.FEED_RECONCILE_SQL),
     (feeds.session_early_fire, feeds.SESSION_EARLY_FIRE_SQL),
     (feeds.connect_first_seen, feeds.CONNECT_FIRST_SEEN_SQL),
     (events.click_purchase_session_join, events.CLICK_PURCHASE_SESSION_JOIN_SQL),
