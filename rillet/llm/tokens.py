@@ -125,7 +125,7 @@ def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray
     return hash_spans(data, starts, ends), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20,
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20,
            max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` and no more than
     ``max_rows`` rows (one longer text stays whole)."""
@@ -134,6 +134,7 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20,
         step = max(1, -(-batch.num_rows // parts))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
 
 class WordCodes:
