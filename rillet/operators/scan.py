@@ -10,7 +10,8 @@ into buckets that follow the order (a time bucket of the leading order column):
 3. join the prefix back and finish with a running window per (key, bucket).
 
 The large input is shuffled once, by (key, bucket); the summary is tiny next to
-it. With no key, the same steps give a distributed global scan (row numbers,
+it. A bucket in which one key has too many rows is cut into smaller ones, so
+tasks stay small however the rows lie in time. With no key, the same steps give a distributed global scan (row numbers,
 running maxima) where a plain unpartitioned window would use one task.
 """
 
@@ -21,8 +22,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rillet.functions.timefn import epoch_micros
 
 BUCKET = "_bucket"
+#: Rows of one key that a bucket may hold; fuller ones are cut.
+MOST_ROWS = 1 << 24
 
 
 class ScanAgg:
@@ -124,27 +130,6 @@ class RunningMax(ScanAgg):
         return F.greatest(p, r)
 
 
-@dataclass
-class RunningLast(ScanAgg):
-    """Latest non-null value so far (``exclusive`` leaves out the current row)."""
-    out: str
-    value: Column
-    exclusive: bool = False
-
-    def bucket_agg(self, order):
-        return F.max_by(self.value, F.when(self.value.isNotNull(), order))
-
-    def prefix(self, s, w_prev):
-        return F.last(s, ignorenulls=True).over(w_prev)
-
-    def running(self, w_run, w_rank):
-        w = w_run.rowsBetween(Window.unboundedPreceding, -1) if self.exclusive else w_run
-        return F.last(self.value, ignorenulls=True).over(w)
-
-    def combine(self, p, r):
-        return F.coalesce(r, p)
-
-
 @dataclass
 class RunningConcat(ScanAgg):
     """Concatenation of the string values so far, in order (nulls skipped)."""
@@ -176,6 +161,71 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
 
 
+def _whole_numbers(df: DataFrame, order: list[str]) -> list[Column]:
+    """The leading order columns as longs in the same order, up to the first that
+    is neither a timestamp nor a whole number."""
+    found = []
+    for name in order:
+        kind = df.schema[name].dataType
+        if not isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.IntegralType)):
+            break
+        found.append(epoch_micros(df, name))
+    return found
+
+
+def cut_full_buckets(df: DataFrame, keys: list[str], order: list[str], most_rows: int | None = None) -> DataFrame:
+    """Cut the buckets (column ``BUCKET``) in which a key has over ``most_rows``
+    rows until none has, or all its rows are equal in the order column that it is
+    cut by. Buckets keep following the order, and rows that are equal in that
+    column stay together.
+
+    Costs a count of the rows per key and bucket, and another of the full buckets
+    each time they are cut. An input with fewer bytes than ``most_rows`` has no
+    full bucket and is not counted.
+    """
+    most_rows = most_rows or MOST_ROWS
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < most_rows:
+        return df
+    numbers = _whole_numbers(df, order)
+    ends = [f(f"_at{i}").alias(f"{name}{i}") for i in range(len(numbers)) for name, f in (("lo", F.min), ("hi", F.max))]
+    placed = df.withColumns({f"_at{i}": n for i, n in enumerate(numbers)})
+
+    def full(rows: DataFrame, *parts: str) -> list:
+        counts = rows.groupBy(*keys, BUCKET, *parts).agg(F.count(F.lit(1)).alias("n"), *ends)
+        # what is equal in the column that cuts it is as small as it gets
+        unequal = F.lit(True) if not parts else F.coalesce(*(
+            F.when(F.col("_by") == i, F.col(f"lo{i}") < F.col(f"hi{i}")) for i in range(len(numbers))))
+        return counts.where((F.col("n") > most_rows) & unequal).groupBy(BUCKET).agg(
+            F.max("n").alias("n"), *(f(c).alias(c) for i in range(len(numbers))
+                                     for c, f in ((f"lo{i}", F.min), (f"hi{i}", F.max)))).collect()
+
+    def with_parts(rows: DataFrame, how: str) -> DataFrame:
+        table = F.broadcast(df.sparkSession.createDataFrame(
+            [(b, *c) for b, c in cuts.items()], T.StructType([
+                T.StructField("_cut", df.schema[BUCKET].dataType), *T.StructType.fromDDL(
+                    "_by int, _lo long, _step long").fields])))
+        at = F.coalesce(*(F.when(F.col("_by") == i, F.col(f"_at{i}")) for i in range(len(numbers))))
+        return rows.join(table, F.col(BUCKET) == F.col("_cut"), how).withColumn(
+            "_piece", F.coalesce(F.floor((at - F.col("_lo")) / F.col("_step")), F.lit(0)))
+
+    cuts: dict = {}
+    for row in full(placed):
+        by = next((i for i in range(len(numbers)) if row[f"lo{i}"] < row[f"hi{i}"]), None)
+        if by is not None:
+            width, pieces = row[f"hi{by}"] - row[f"lo{by}"] + 1, 2 * -(-row["n"] // most_rows)
+            cuts[row[BUCKET]] = (by, row[f"lo{by}"], max(1, width // pieces))
+    if not cuts:
+        return df
+    while True:
+        again = {r[BUCKET]: r["n"] for r in full(with_parts(placed, "inner"), "_by", "_piece")}
+        if not again:
+            break
+        for bucket, n in again.items():
+            by, low, step = cuts[bucket]
+            cuts[bucket] = (by, low, max(1, step // (2 * -(-n // most_rows))))
+    return with_parts(placed, "left").withColumn(BUCKET, F.struct(BUCKET, "_piece")).select(df.columns)
+
+
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  aggs: list[ScanAgg], copy_out: str | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
@@ -190,7 +240,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     cols = [c for c in df.columns if c != BUCKET]
     # one column for key and bucket: null keys are equal in it, and the join and
     # the windows share its shuffle
-    base = df.withColumn(BUCKET, bucket).withColumn("_part", F.struct(*keys, BUCKET))
+    base = cut_full_buckets(df.withColumn(BUCKET, bucket), keys, order).withColumn(
+        "_part", F.struct(*keys, BUCKET))
     order_struct = F.struct(*[F.col(c) for c in order])
     summary = base.groupBy("_part").agg(
         *[a.bucket_agg(order_struct).alias(f"_s{i}") for i, a in enumerate(aggs)])
@@ -223,7 +274,8 @@ def occurrence_count(df: DataFrame, key: str, record: list[str], pos: str,
     inside a record group is rebuilt as ``copy * items_per_copy + item``.
     """
     cols = [c for c in df.columns if c != BUCKET]
-    base = df.withColumn(BUCKET, bucket).withColumn("_part", F.struct(key, BUCKET))
+    base = cut_full_buckets(df.withColumn(BUCKET, bucket), [key], record).withColumn(
+        "_part", F.struct(key, BUCKET))
     summary = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w_prev = Window.partitionBy(f"_part.{key}").orderBy(f"_part.{BUCKET}").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -6,9 +6,9 @@ both sides of a two-feed input are sessionized together, so a row from either
 side extends the session.
 
 Sessions are assigned with the bucketed method of :mod:`rillet.operators.scan`:
-a hot key is split into time buckets, the row before each bucket's first row is
-looked up in a small per-bucket summary, and the session number and position
-are carried across buckets from a second summary. The large input is shuffled
+a hot key is split into time buckets, each bucket finds the breaks inside it, and
+one small summary carries the session number, the open session's length and the
+time before each bucket's first row across buckets. The large input is shuffled
 once, by (key, bucket).
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import (BUCKET, RunningFirst, RunningSum, null_safe_join,
+from rillet.operators.scan import (BUCKET, RunningFirst, RunningSum, cut_full_buckets,
                                    ordered_scan)
 
 
@@ -28,48 +28,35 @@ def sessionize(df: DataFrame, keys: list[str], micros: Column, order: list[str],
     (1-based place in the session). ``micros`` is the epoch-microsecond time of
     the row and ``order`` its full order (time first). Keeps the bucket column
     for later scans inside sessions."""
-    base = df.withColumn("_t", micros).withColumn(BUCKET, F.floor(F.col("_t") / F.lit(bucket_us)).cast("long"))
-    part = keys + [BUCKET]
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    last_per_bucket = base.groupBy(*part).agg(F.max("_t").alias("_last"))
-    prev_last = last_per_bucket.select(
-        *part, F.lag("_last").over(by_key.orderBy(BUCKET)).alias("_prev_last"))
-    joined = null_safe_join(base, prev_last, part)
-
-    w = Window.partitionBy(*part).orderBy(*order)
+    timed = df.withColumn("_t", micros)
+    base = cut_full_buckets(timed.withColumn(BUCKET, F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")),
+                            keys, ["_t"]).withColumn("_part", F.struct(*keys, BUCKET))
+    w = Window.partitionBy("_part").orderBy(*order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_t = F.coalesce(F.lag("_t").over(w), F.col("_prev_last"))
-    flagged = joined.select(
-        *df.columns, "_t", BUCKET,
-        F.when(prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap_us)), 1).otherwise(0).alias("_brk"),
-        F.row_number().over(w).alias("_rn"))
-    flagged = flagged.select(
-        "*",
-        F.sum("_brk").over(w_run).alias("_brk_cum"),
-        F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).over(w_run).alias("_last_brk"))
-
-    per_bucket = flagged.groupBy(*part).agg(
-        F.sum("_brk").alias("_nb"), F.count(F.lit(1)).alias("_rows"),
-        F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).alias("_lb"))
-    wb = by_key.orderBy(BUCKET)
-    wb_prev = wb.rowsBetween(Window.unboundedPreceding, -1)
-    wb_incl = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = F.when(F.col("_lb").isNotNull(), F.col("_rows") - F.col("_lb") + 1)
-    carried = per_bucket.select(
-        *part, "_nb", "_rows", "_lb",
-        F.sum("_rows").over(wb_incl).alias("_cum"),
-        F.last(tail, ignorenulls=True).over(wb_prev).alias("_l_tail"))
-    carried = carried.select(
-        *part,
-        F.coalesce(F.sum("_nb").over(wb_prev), F.lit(0)).alias("_sess_off"),
-        F.coalesce(F.col("_l_tail") + (F.col("_cum") - F.col("_rows")) -
-                   F.last(F.when(F.col("_lb").isNotNull(), F.col("_cum")), ignorenulls=True).over(wb_prev),
-                   F.lit(0)).alias("_carry"))
-    out = null_safe_join(flagged, carried, part)
-    return out.select(
-        *df.columns, BUCKET,
-        (F.col("_sess_off") + F.col("_brk_cum")).cast("long").alias(session_col),
-        F.when(F.col("_last_brk").isNotNull(), F.col("_rn") - F.col("_last_brk") + 1)
+    is_break = F.when(F.col("_t") - F.lag("_t").over(w) > F.lit(gap_us), 1).otherwise(0)
+    flagged = base.select("*", is_break.alias("_brk"), F.row_number().over(w).alias("_rn"))
+    flagged = flagged.select("*", F.sum("_brk").over(w_run).alias("_breaks"),
+                             F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).over(w_run).alias("_start"))
+
+    wb = Window.partitionBy(*[f"_key{i}" for i in range(len(keys))]).orderBy("_place")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("_first") - F.lag("_last").over(wb) <= F.lit(gap_us)
+    buckets = flagged.groupBy("_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_rows"),
+        F.sum("_brk").alias("_inner"), F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).alias("_latest"))
+    buckets = buckets.select("*", F.col(f"_part.{BUCKET}").alias("_place"),
+                             *[F.col(f"_part.{k}").alias(f"_key{i}") for i, k in enumerate(keys)])
+    buckets = buckets.select("*", F.when(new, 0).otherwise(1).alias("_new"),
+                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_above"))
+    begun = F.col("_above") + F.coalesce("_latest", F.when(F.col("_new") == 1, F.lit(1)))
+    carried = buckets.select(
+        "_part", (F.coalesce(F.sum(F.col("_inner") + F.col("_new")).over(before), F.lit(0)) +
+                  F.col("_new")).alias("_number"),
+        F.when(F.col("_new") == 1, 0).otherwise(
+            F.col("_above") + 1 - F.last(begun, ignorenulls=True).over(before)).alias("_carry"))
+    return flagged.join(carried, "_part").select(
+        *df.columns, BUCKET, (F.col("_number") + F.col("_breaks")).cast("long").alias(session_col),
+        F.when(F.col("_start").isNotNull(), F.col("_rn") - F.col("_start") + 1)
         .otherwise(F.col("_carry") + F.col("_rn")).cast("long").alias(pos_col))
 
 
