@@ -1,7 +1,8 @@
 """Ordered operators that run a function of the caller.
 
-A function that may do anything with a key's rows cannot be split over tasks, so
-each key (or session) belongs to one task. The task reads its rows from a sort
+A fold or a match that may do anything with a key's rows cannot be split over
+tasks, so each key (or session) belongs to one task; an accumulator, which can
+merge partial results, has no such limit. The task reads its rows from a sort
 that spills to disk, one Arrow batch after the other, and holds no more than the
 function itself keeps: a fold its state, a co-group what one side is ahead of
 the other. A key with very many rows takes long, but no more memory.
@@ -12,18 +13,22 @@ but their arguments.
 
 from __future__ import annotations
 
+import pickle
 from collections import deque, namedtuple
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rillet.operators.scan import BUCKET, cut_full_buckets
+
 ROWS_AT_ONCE = 10_000
 
 
@@ -79,6 +84,49 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], columns: list
     return _per_group(df, keys, order, columns, schema, call)
 
 
+class Accumulator:
+    """The steps of an aggregate of the caller. States are plain values that can
+    be pickled; ``add`` and ``merge`` return the new state."""
+
+    def create(self) -> Any:
+        """The state of no rows."""
+        raise NotImplementedError
+
+    def add(self, state: Any, row: Any) -> Any:
+        """The state after a further row."""
+        raise NotImplementedError
+
+    def merge(self, earlier: Any, later: Any) -> Any:
+        """The state of two neighbouring stretches of rows."""
+        raise NotImplementedError
+
+    def result(self, state: Any) -> tuple:
+        """What is given out for a key."""
+        raise NotImplementedError
+
+
+def accumulate(df: DataFrame, keys: list[str], order: list[str], columns: list[str], bucket: Column,
+               steps: Accumulator, schema: str) -> DataFrame:
+    """Aggregate each key's rows with an accumulator of the caller, which may
+    rely on their order.
+
+    Every key is cut into buckets as in :mod:`rillet.operators.scan`. Each bucket
+    gives one partial state, and the states of a key are merged in order, so a
+    key with very many rows is spread over tasks. ``bucket`` must not fall in
+    ``order``. Returns the keys and what ``steps.result`` gives, a tuple of
+    ``schema`` (DDL).
+    """
+    def partial(rows: Iterator[Any]) -> list[tuple]:
+        return [(pickle.dumps(reduce(steps.add, rows, steps.create())),)]
+
+    def merged(rows: Iterator[Any]) -> list[tuple]:
+        return [steps.result(reduce(steps.merge, (pickle.loads(row.state) for row in rows)))]
+
+    cut = cut_full_buckets(df.withColumn(BUCKET, bucket), keys, order)
+    states = _per_group(cut, [*keys, BUCKET], order, columns, "state binary", partial)
+    return _per_group(states, keys, [BUCKET], ["state"], schema, merged)
+
+
 def two_sides(rows: Iterator[Any], side: Callable[[Any], Any], left: Any, right: Any
               ) -> tuple[Iterator[Any], Iterator[Any]]:
     """The left and the right rows of one stream, each in its order. Reading one

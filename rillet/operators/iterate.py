@@ -12,8 +12,9 @@ from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillet.session import work_root
+from rillet.session import run_dir, work_root
 
 
 def countdown(seeds: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
@@ -53,3 +54,24 @@ def iterate(seed: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds:
         outputs.append(nxt)
         current = nxt
     raise RuntimeError(f"feedback still non-empty after {max_rounds} rounds")
+
+
+def reachable(links: DataFrame, start: DataFrame, out: str = "round") -> DataFrame:
+    """Everything that can be reached from ``start`` over ``links`` (columns
+    ``source`` and ``target``), with the number of links it takes.
+
+    Each round joins what the round before has found with the links and drops
+    what was seen earlier. Rounds are written to the work folder, so the plan
+    stays short. ``start`` has one column, which names the result's."""
+    spark, (name,) = start.sparkSession, start.columns
+    path, number = run_dir(spark, "reachable"), 0
+    schema = T.StructType([*start.schema.fields, T.StructField(out, T.IntegerType())])
+    start.distinct().write.parquet(f"{path}/{out}=0")
+    while True:
+        seen = spark.read.schema(schema).parquet(path)
+        newest = seen.where(F.col(out) == number).select(F.col(name).alias("source"))
+        if newest.isEmpty():
+            return seen
+        number += 1
+        newest.join(links, "source").select(F.col("target").alias(name)).distinct().join(
+            seen.select(name), name, "left_anti").write.parquet(f"{path}/{out}={number}")

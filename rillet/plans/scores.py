@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timefn import time_bucket
-from rillet.operators.callbacks import ordered_fold
+from rillet.operators.callbacks import Accumulator, accumulate, ordered_fold
 from rillet.operators.count_windows import (complete_window_rows, merge_accumulators,
                                             newest_first_names, window_aggregate)
 from rillet.operators.rolling import rolling, winner_key
@@ -123,6 +123,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_no, arrival_t
 GROUP BY key, (rn - 1) // 2 HAVING count(*) = 2
 """
 
+SCORE_STREAKS_SQL = """
+WITH scored AS (
+  SELECT key, seq, score >= 50 AS hit, row_number() OVER w AS rn,
+         sum(CASE WHEN score >= 50 THEN 0 ELSE 1 END) OVER w AS misses
+  FROM score_records WHERE score IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+streaks AS (
+  SELECT key, count(*) AS n, arg_min(seq, rn) AS first_seq, arg_max(seq, rn) AS last_seq, min(rn) AS low, max(rn) AS high
+  FROM scored WHERE hit GROUP BY key, misses),
+longest AS (SELECT * FROM streaks QUALIFY row_number() OVER (PARTITION BY key ORDER BY n DESC, low) = 1),
+ends AS (SELECT key, max(rn) AS high FROM scored GROUP BY key)
+SELECT k.key, coalesce(l.n, 0) AS longest, l.first_seq, l.last_seq, coalesce(c.n, 0) AS current
+FROM (SELECT DISTINCT key FROM score_records) k LEFT JOIN longest l USING (key)
+LEFT JOIN ends e USING (key) LEFT JOIN streaks c ON c.key = e.key AND c.high = e.high
+"""
+
+SCORE_DAILY_LEDGER_SQL = """
+SELECT key, day, records, day_sum, CAST(sum(day_sum) OVER (PARTITION BY key ORDER BY day) AS BIGINT) AS total
+FROM (SELECT key, CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records,
+             CAST(coalesce(sum(score), 0) AS BIGINT) AS day_sum
+      FROM (SELECT * FROM score_batch_1 UNION ALL BY NAME SELECT * FROM score_batch_2
+            UNION ALL BY NAME SELECT * FROM score_batch_3) GROUP BY ALL)
+"""
+
 ORDER = ["arrival_ts", "seq"]
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -356,3 +380,46 @@ def score_drift_alarms(spark: SparkSession, data_dir: str, target: int = 50, lim
     records = _scores(spark, data_dir).select("key", *ORDER, "score")
     return ordered_fold(records, ["key"], ORDER, ["seq", "score"], seed, step or drift_alarms(target, limit),
                         "alarm_no long, seq long, level long, records long")
+
+
+class LongestStreak(Accumulator):
+    """The longest run of scores at or above ``target``, null scores left out.
+
+    A state holds the number of scores, the run that they begin with (length,
+    last record), the run that they end with (length, first record) and the
+    longest one (length, first and last record)."""
+
+    def __init__(self, target: int):
+        self.target = target
+
+    def create(self) -> tuple:
+        return 0, (0, None), (0, None), (0, None, None)
+
+    def add(self, state: tuple, row: Any) -> tuple:
+        if row.score is None:
+            return state
+        hit, seq = int(row.score >= self.target), row.seq if row.score >= self.target else None
+        return self.merge(state, (1, (hit, seq), (hit, seq), (hit, seq, seq)))
+
+    def merge(self, earlier: tuple, later: tuple) -> tuple:
+        if not earlier[0] or not later[0]:
+            return earlier if earlier[0] else later
+        n, head, tail, best = earlier
+        m, next_head, next_tail, next_best = later
+        across = (tail[0] + next_head[0], tail[1], next_head[1]) if tail[0] and next_head[0] else (0, None, None)
+        return (n + m, (n + next_head[0], next_head[1] if next_head[0] else head[1]) if head[0] == n else head,
+                (tail[0] + m, tail[1] if tail[0] else next_tail[1]) if next_tail[0] == m else next_tail,
+                max(best, across, next_best, key=lambda run: run[0]))  # the first among equals
+
+    def result(self, state: tuple) -> tuple:
+        return *state[3], state[2][0]
+
+
+def score_streaks(spark: SparkSession, data_dir: str, target: int = 50, steps: Accumulator | None = None,
+                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per key the longest run of consecutive scores at or above ``target``, its
+    first and last record, and the length of the run that the key ends with.
+    ``steps`` replaces the accumulator."""
+    records = _scores(spark, data_dir).select("key", *ORDER, "score")
+    return accumulate(records, ["key"], ORDER, ["seq", "score"], _bucket(bucket_seconds),
+                      steps or LongestStreak(target), "longest long, first_seq long, last_seq long, current long")

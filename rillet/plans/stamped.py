@@ -16,6 +16,7 @@ from rillet.functions.payload import payload_parts, payload_reason
 from rillet.functions.timefn import time_bucket
 from rillet.operators.scan import BUCKET, RunningMax, ordered_scan
 from rillet.operators.words import running_word_count, word_totals
+from rillet.session import run_dir
 from rillet.sources.tables import read_table
 
 ORDER = ["arrival_ts", "seq"]
@@ -157,10 +158,16 @@ def stamped_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("seq", "source_id", "counter", "event_ts", "arrival_ts", delay.alias("delay_ms"))
 
 
-def stamped_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose payload cannot be read, with the first reason that applies."""
-    parsed = parse_stamped(_stamped(spark, data_dir)).where(F.col("reason").isNotNull())
-    return parsed.select("seq", "source_id", "payload", "arrival_ts", "reason")
+def stamped_payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write records whose payload cannot be read to a table ``quarantine``, with
+    the first reason that applies, and the others to a table ``valid``. Returns
+    the quarantine read back."""
+    path = out_dir or run_dir(spark, "payloads")
+    parsed = parse_stamped(_stamped(spark, data_dir))
+    parsed.where("reason is null").drop("reason").write.mode("errorifexists").parquet(f"{path}/valid")
+    parsed.where("reason is not null").select("seq", "source_id", "payload", "arrival_ts", "reason").write.mode(
+        "errorifexists").parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def payload_tokens(valid: DataFrame, keep: list[str]) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import is_blank, split_tokens, token_count
 from rillet.functions.timefn import time_bucket
+from rillet.operators.iterate import reachable
 from rillet.operators.joins import broadcast_if_small
 from rillet.operators.words import explode_tokens, running_word_count, word_totals as count_words
 from rillet.session import run_dir
-from rillet.sinks.files import place_by_id, read_text_records, write_delimited_text
+from rillet.sinks.files import read_text_records, write_delimited_text
 from rillet.sources.tables import read_table
 
 LINE_ORDER = ["arrival_ts", "line_id"]
@@ -114,13 +115,20 @@ def _lines(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     return read_table(spark, data_dir, "text_lines", cols)
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Number exact copies of a row from 1, in a column ``copy``, so that what is
+    made of them can follow each other copy by copy."""
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+
+
 def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, 1) pairs, one per token of every received line, in arrival order
     (a range-partitioned sort, so the rows can be streamed to a client one
     partition at a time with ``toLocalIterator``)."""
-    lines = _lines(spark, data_dir, ["line_id", "arrival_ts", "line"])
-    tokens = line_tokens(lines, ["line_id", "arrival_ts"])
-    return tokens.orderBy("arrival_ts", "line_id", "token_pos").select(
+    tokens = line_tokens(with_copies(_lines(spark, data_dir, ["line_id", "arrival_ts", "line"])),
+                         ["line_id", "arrival_ts", "copy"])
+    return tokens.orderBy("arrival_ts", "line_id", "copy", "token_pos").select(
         "line_id", F.col("token_pos").cast("int"), "word", F.lit(1).cast("int").alias("one"))
 
 
@@ -157,6 +165,19 @@ def word_pair_totals(spark: SparkSession, data_dir: str,
     return found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_reach(spark: SparkSession, data_dir: str, start: str | None = None, min_count: int = 5) -> DataFrame:
+    """All words that can be reached from ``start`` over pairs of words that
+    follow each other at least ``min_count`` times, with the round that first
+    reaches them. By default the start is the most frequent word, the first in
+    byte order among equals."""
+    path = run_dir(spark, "word-links")
+    word_pair_totals(spark, data_dir).where(F.col("cnt") >= min_count).select(
+        F.col("first_word").alias("source"), F.col("second_word").alias("target")).write.parquet(path)
+    first = (word_totals(spark, data_dir).orderBy(F.desc("cnt"), "word").limit(1).select("word") if start is None
+             else spark.createDataFrame([(start,)], "word string"))
+    return reachable(spark.read.parquet(path), first)
+
+
 def daily_trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per UTC day the ``k`` words whose occurrences grew most over the day
     before; the first in byte order among equals."""
@@ -252,19 +273,18 @@ def running_counts_text_export(spark: SparkSession, data_dir: str, out_dir: str
     return read_text_records(spark, path)
 
 
-def route_lines_by_channel_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                slots: int = 8) -> DataFrame:
+def route_lines_by_channel_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each line into the output partition its channel's ``slot`` names,
-    and lines of unlisted channels into a reject folder. Returns the routed
-    rows read back from the routed output."""
+    whatever its number, and lines of unlisted channels into a reject folder.
+    The partition is a folder ``slot=<number>``, which every task that has lines
+    for it writes a file to. Returns the routed rows read back."""
     path = out_dir or run_dir(spark, "routed-lines")
     lines = _lines(spark, data_dir, ["line_id", "channel", "line"])
     directory = broadcast_if_small(read_table(spark, data_dir, "channels", ["channel", "slot"]))
-    routed = lines.join(directory, "channel", "inner")
-    place_by_id(routed.select("line_id", "channel", "slot", "line"), slots, F.col("slot")) \
-        .write.mode("errorifexists").parquet(f"{path}/routed")
+    routed = lines.join(directory, "channel", "inner").select("line_id", "channel", "slot", "line")
+    routed.write.mode("errorifexists").partitionBy("slot").parquet(f"{path}/routed")
     lines.join(directory, "channel", "left_anti").write.mode("errorifexists").parquet(f"{path}/rejected")
-    return spark.read.parquet(f"{path}/routed").select("line_id", "channel", "slot", "line")
+    return spark.read.schema(routed.schema).parquet(f"{path}/routed").select("line_id", "channel", "slot", "line")
 
 
 def word_totals_custom_format(spark: SparkSession, data_dir: str, out_dir: str | None = None,

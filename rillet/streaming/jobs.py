@@ -18,7 +18,7 @@ import time
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -100,6 +100,14 @@ def socket_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _over_stream(spark, data_dir, "text_lines", text_lines.word_running_counts, out_dir, files_per_batch)
 
 
+def token_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                files_per_batch: int | None = None) -> DataFrame:
+    """(word, 1) pairs of a stream of lines, sorted by arrival for a client that
+    reads them with ``toLocalIterator``."""
+    path = out_dir or run_dir(spark, "token-pairs")
+    return text_lines.token_pairs(spark, ingest(spark, data_dir, "text_lines", path, files_per_batch))
+
+
 def word_count_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Every running word-count update of a stream of lines written as a
@@ -249,9 +257,7 @@ def _word_alerts(lines: DataFrame, counts: DataFrame, threshold: int) -> tuple[D
     """Occurrence number ``threshold`` of every word that reaches it in new
     ``lines``, after the occurrences in ``counts`` (word, cnt); and the counts
     with those of the lines. Only the first occurrences of a word move."""
-    record = ["arrival_ts", "line_id", "channel", "line"]
-    copies = lines.groupBy(*record).count().select(*record, F.explode(F.sequence(
-        F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    copies = text_lines.with_copies(lines.select("arrival_ts", "line_id", "channel", "line"))
     tokens = explode_tokens(copies, "line", ["arrival_ts", "line_id", "channel", "copy"])
     order = Window.partitionBy("word").orderBy("arrival_ts", "line_id", "copy", "token_pos")
     early = tokens.withColumn("place", F.row_number().over(order)).where(F.col("place") <= threshold)
@@ -262,6 +268,48 @@ def _word_alerts(lines: DataFrame, counts: DataFrame, threshold: int) -> tuple[D
             counts.union(new.select("word", "cnt")).groupBy("word").agg(F.sum("cnt").alias("cnt")))
 
 
+def _changed_days(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger rows (key, day, records, day_sum, total) that new records change
+    or add: those of their days and of all later days of their keys."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("int(floor(unix_micros(arrival_ts) / 86400000000))"))
+    new = batch.groupBy("key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(F.col("score").cast("long")), F.lit(0)).alias("day_sum"))
+    first = new.groupBy("key").agg(F.min("day").alias("since"))
+    old = ledger.join(first.select("key"), "key", "left_semi").select("key", "day", "records", "day_sum")
+    days = new.union(old).groupBy("key", "day").agg(
+        F.sum("records").alias("records"), F.sum("day_sum").alias("day_sum"))
+    total = F.sum("day_sum").over(Window.partitionBy("key").orderBy("day"))  # a row per day of a key
+    return days.withColumn("total", total).join(first, "key").where("day >= since").drop("since")
+
+
+def score_daily_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every key's records, score sum and running total by UTC day, kept up to
+    date as records arrive in three successive tables.
+
+    A batch writes the rows that it changes, among them all later days of a key
+    with late records, and leaves the others as they are; the current row of a
+    key and day is the one of the latest batch."""
+    path, columns = out_dir or run_dir(spark, "daily-ledger"), ["key", "day", "records", "day_sum", "total"]
+    schema = "key string, day date, records long, day_sum long, total long, batch_no int, batch_id long"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch_no", "batch_id").parquet(f"{path}/ledger")
+
+    def current(before: Column | None = None) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(f"{path}/ledger")
+        rows = rows if before is None else rows.where(before)
+        latest = F.max_by(F.struct("records", "day_sum", "total"), F.struct("batch_no", "batch_id"))
+        return rows.groupBy("key", "day").agg(latest.alias("row")).select("key", "day", "row.*")
+
+    for n in (1, 2, 3):
+        def update(batch: DataFrame, batch_id: int, n: int = n) -> None:
+            earlier = (F.col("batch_no") < n) | (F.col("batch_no") == n) & (F.col("batch_id") < batch_id)
+            _changed_days(batch, current(earlier)).select(*columns).write.mode("overwrite").parquet(
+                f"{path}/ledger/batch_no={n}/batch_id={batch_id}")
+
+        run_until_caught_up(stream_table(spark, data_dir, f"score_batch_{n}").writeStream.foreachBatch(update)
+                            .option("checkpointLocation", f"{path}/checkpoint/{n}"))
+    return current()
+
+
 def word_alerts(spark: SparkSession, data_dir: str, threshold: int = 20, handler: RowHandler | None = None,
                 out_dir: str | None = None) -> DataFrame:
     """Call ``handler`` once for every word, when it occurs for the
@@ -343,15 +391,19 @@ def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{path}/result")
 
 
-def ingest_stamped(spark: SparkSession, data_dir: str, path: str) -> None:
+def ingest_stamped(spark: SparkSession, data_dir: str, path: str, dated: bool = False) -> None:
     """Read stamped records as a stream; each micro-batch is parsed once and
     written twice: every record with its parse result to ``records``, and the
-    malformed ones with their reason to ``quarantine``. Both are written under
+    malformed ones with their reason to ``quarantine``. With ``dated``, stamps
+    after the year 9999 are malformed too (reason 'time'). Both are written under
     the batch id, so a replayed batch overwrites its own output."""
     from rillet.plans.stamped import parse_stamped
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_stamped(batch).persist()
+        parsed = parse_stamped(batch)
+        if dated:
+            parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(F.col("event_ts").isNull(), "time")))
+        parsed = parsed.persist()
         try:
             parsed.write.mode("overwrite").parquet(f"{path}/records/batch_id={batch_id}")
             parsed.where(F.col("reason").isNotNull()).select(
@@ -366,9 +418,9 @@ def ingest_stamped(spark: SparkSession, data_dir: str, path: str) -> None:
 
 
 def _stamped_watermark_job(spark: SparkSession, data_dir: str, rule, name: str,
-                           out_dir: str | None) -> DataFrame:
+                           out_dir: str | None, dated: bool = False) -> DataFrame:
     path = out_dir or run_dir(spark, name)
-    ingest_stamped(spark, data_dir, path)
+    ingest_stamped(spark, data_dir, path, dated)
     parsed = spark.read.parquet(f"{path}/records").drop("batch_id")
     return publish(rule(parsed), path)
 
@@ -402,7 +454,7 @@ def stamped_hourly_counts(spark: SparkSession, data_dir: str, delay_seconds: flo
     counted per source and event-time hour, late ones apart."""
     from rillet.plans.stamped import hourly_counts
     return _stamped_watermark_job(spark, data_dir, lambda parsed: hourly_counts(parsed, delay_seconds),
-                                  "stamped-hours", out_dir)
+                                  "stamped-hours", out_dir, dated=True)
 
 
 def stream_session_join_event_time(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same, duck
+from rillet.operators import scan
 from rillet.operators.callbacks import cogroup_sessions, ordered_fold, two_sides
 from rillet.plans import feeds, scores
 from rillet.sinks.ledger import LineWriter, deliver_once
@@ -111,3 +113,9 @@ def test_rows_are_delivered_once(spark, tmp_path):
     for _ in range(2):
         deliver_once(rows, ["word", "n"], LineWriter(str(tmp_path / "out")), str(tmp_path / "ledger"))
     assert messages(tmp_path / "out") == ["", "a", "a"]
+
+
+@pytest.mark.parametrize("most_rows", [3, 50])
+def test_accumulators_merge_partial_results(spark, odd_dir, monkeypatch, most_rows):
+    monkeypatch.setattr(scan, "MOST_ROWS", most_rows)
+    assert_same(scores.score_streaks(spark, odd_dir), duck(odd_dir), scores.SCORE_STREAKS_SQL)

@@ -23,6 +23,9 @@ PAIRS = [
     (text_lines.word_pair_totals, text_lines.WORD_PAIR_TOTALS_SQL),
     (text_lines.daily_trending_words, text_lines.DAILY_TRENDING_WORDS_SQL),
     (events.purchase_last_click, events.PURCHASE_LAST_CLICK_SQL),
+    (jobs.token_pairs, text_lines.TOKEN_PAIRS_SQL),
+    (jobs.score_daily_ledger, scores.SCORE_DAILY_LEDGER_SQL),
+    (scores.score_streaks, scores.SCORE_STREAKS_SQL),
     (jobs.word_alerts, text_lines.WORD_ALERTS_SQL),
     (jobs.stamped_hourly_counts, stamped.STAMPED_HOURLY_COUNTS_SQL),
     (jobs.count_windows_over_batches, scores.WINDOWS_OVER_BATCHES_SQL),
