@@ -9,7 +9,6 @@ Python object for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +53,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    """base ** 0, 1, 2, ... modulo 2 ** 64, at least ``size`` of them."""
-    return _powers(base, 1 << max(20, (int(size) - 1).bit_length()))[:size]
+    """base ** 0, 1, 2, ... modulo 2 ** 64, ``size`` of them. The longest list of
+    each base is kept."""
+    if base not in _powers or len(_powers[base]) < size:
+        steps = np.full(1 << max(10, (int(size) - 1).bit_length()), base, np.uint64)
+        steps[0] = 1
+        _powers[base] = np.multiply.accumulate(steps, out=steps)
+    return _powers[base][:size]
 
 
 def text_buffer(column: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -125,7 +125,7 @@ def hashed_words(column: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray
     return hash_spans(data, starts, ends), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20,
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 19,
            max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` and no more than
     ``max_rows`` rows (one longer text stays whole)."""
@@ -146,7 +146,7 @@ class WordCodes:
     starts afresh.
     """
 
-    def __init__(self, encode, limit: int = 1_500_000):
+    def __init__(self, encode, limit: int = 600_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
