@@ -1,8 +1,7 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by passes of random projections.
 
-In each pass, random hyperplanes give every vector a row of bits; ordered by
-these bits, similar vectors lie next to each other. Rows that share the leading
-bits form a neighbourhood, cut into windows of bounded size, and the cosines of
+In each pass, random hyperplanes give every vector a row of bits, of which similar
+vectors share most. Rows that share the leading bits form a neighbourhood, cut into windows of bounded size, and the cosines of
 all its windows are computed exactly. Passes repeat until a linked pair has
 been neighbours at least once with near certainty.
 """
