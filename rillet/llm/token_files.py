@@ -92,8 +92,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int,
     and splitting never reach across white space. ``end_id`` closes each
     document. ``plain_letters`` says that the tokenizer ignores case and takes
     letters by themselves and unaltered: runs of A-Z then go to its model
-    directly, once for each distinct run. File names ascend with the ids they
-    hold. Null and empty texts have the end id only; documents without an id
+    directly, once for each distinct run. Null and empty texts have the end id only; documents without an id
     come first; rows that repeat an id follow one another.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
@@ -109,8 +108,10 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
     the counts, not the tokens."""
     rows = spark.read.parquet(path).select(
         "doc_id", "n_tokens", F.col("_metadata.file_name").alias("file"))
-    before = rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).withColumn(
-        "before", F.sum("total").over(Window.orderBy("file")) - F.col("total"))
+    order = Window.orderBy(F.col("least").asc_nulls_first(), "file")
+    before = rows.groupBy("file").agg(
+        F.sum("n_tokens").alias("total"), F.min("doc_id").alias("least")).withColumn(
+        "before", F.sum("total").over(order) - F.col("total"))
     running = F.sum("n_tokens").over(
         Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn("running", F.coalesce(running, F.lit(0))).join(before, "file").select(
