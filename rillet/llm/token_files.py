@@ -92,8 +92,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int,
     and splitting never reach across white space. ``end_id`` closes each
     document. ``plain_letters`` says that the tokenizer ignores case and takes
     letters by themselves and unaltered: runs of A-Z then go to its model
-    directly, once for each distinct run. Null and empty texts have the end id only; documents without an id
-    come first; rows that repeat an id follow one another.
+    directly, once for each distinct run. Null and empty texts have the end id
+    only; documents without an id come first; rows that repeat an id follow one
+    another.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
