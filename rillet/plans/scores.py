@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timefn import time_bucket
+from rillet.operators.balance import balanced_parts
 from rillet.operators.callbacks import Accumulator, accumulate, ordered_fold
 from rillet.operators.count_windows import (complete_window_rows, merge_accumulators,
                                             newest_first_names, window_aggregate)
 from rillet.operators.rolling import rolling, winner_key
 from rillet.session import run_dir
 from rillet.sinks.files import place_by_id, write_labelled
+from rillet.sinks.output_format import JsonLinesFormat, OutputFormat, write_with_format
 from rillet.sources.tables import read_table
 
 _SCORE_WINDOW = ("WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, seq "
@@ -275,6 +277,27 @@ def custom_partition_scores(spark: SparkSession, data_dir: str, n: int = 2,
                                            F.col("partition_id").cast("int"))
 
 
+def balanced_score_export(spark: SparkSession, data_dir: str, n: int = 8,
+                          output_format: Callable[[], OutputFormat] = JsonLinesFormat, out_dir: str | None = None,
+                          bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Export the records in ``n`` files of equal size, each key in as few as that
+    allows, through an output format of the caller. It writes files that
+    ``spark.read.json`` reads, named ``part-<number>-...``, with arrival times as
+    ``arrival_us``, microseconds since 1970. Returns the records read back with
+    the number of their file."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    path = out_dir or run_dir(spark, "balanced-scores")
+    parts = balanced_parts(_scores(spark, data_dir), "key", ORDER, _bucket(bucket_seconds), n)
+    write_with_format(parts.repartitionById(n, F.col("partition_id")).select(
+        "seq", F.unix_micros("arrival_ts").alias("arrival_us"), "grp", "key", "name", "score"),
+        path, output_format, tasks=n)
+    written = spark.read.schema("seq long, arrival_us long, grp string, key string, name string, score int").option(
+        "lineSep", "\n").json(path)
+    return written.select("seq", F.timestamp_micros("arrival_us").alias("arrival_ts"), "grp", "key", "name", "score",
+                          F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int").alias("partition_id"))
+
+
 def _window_aggs(spark, data_dir, size, bucket_seconds, aggs, keys=("key",)):
     return window_aggregate(_scores(spark, data_dir), list(keys), ORDER, _bucket(bucket_seconds),
                             size, aggs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.payload import payload_parts, payload_reason
 from rillet.functions.timefn import time_bucket
-from rillet.operators.scan import BUCKET, RunningMax, ordered_scan
+from rillet.operators.scan import BUCKET, RunningMax, RunningSum, ordered_scan
 from rillet.operators.words import running_word_count, word_totals
 from rillet.session import run_dir
 from rillet.sources.tables import read_table
@@ -291,3 +291,46 @@ def hourly_counts(parsed: DataFrame, delay_seconds: float = 10) -> DataFrame:
         F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
     return counted.select("source_id", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),
                           "on_time", "late")
+
+
+COUNTER_GAPS_SQL = """
+WITH once AS (SELECT DISTINCT seq, source_id, payload, arrival_ts FROM stamped_records),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(payload, '[0-9]+_[0-9]+')
+                      AND TRY_CAST(split_part(payload, '_', 2) AS BIGINT) IS NOT NULL
+                 THEN TRY_CAST(split_part(payload, '_', 1) AS BIGINT) END AS counter
+  FROM once),
+counted AS (
+  SELECT *, count(*) FILTER (WHERE counter IS NULL) OVER (PARTITION BY source_id ORDER BY arrival_ts, seq) AS bad
+  FROM parsed),
+linked AS (
+  SELECT *, lag(counter) OVER w AS before, lag(arrival_ts) OVER w AS before_ts, lag(bad) OVER w AS before_bad
+  FROM counted WHERE counter IS NOT NULL WINDOW w AS (PARTITION BY source_id ORDER BY arrival_ts, seq)),
+runs AS (
+  SELECT *, 1 + count(*) FILTER (WHERE counter <= before) OVER (PARTITION BY source_id ORDER BY arrival_ts, seq) AS run_no
+  FROM linked)
+SELECT source_id, run_no, before + 1 AS first_missing, counter - 1 AS last_missing, before_ts AS last_seen_ts,
+       arrival_ts AS resumed_ts, bad - before_bad AS unreadable
+FROM runs WHERE counter - 1 > before
+"""
+
+
+def counter_gap_audit(spark: SparkSession, data_dir: str, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
+    """Counter values that no readable record of a source brought, as one row for
+    each gap, with the number of unreadable records that arrived in it. A counter
+    that does not rise has been restarted: it opens a new run and leaves no gap."""
+    rows = parse_stamped(_stamped(spark, data_dir).dropDuplicates(["seq"])).select(
+        "source_id", "arrival_ts", "seq", "counter", F.when(F.col("reason").isNull(), 0).otherwise(1).alias("bad"))
+
+    def scanned(df: DataFrame, agg) -> DataFrame:
+        return ordered_scan(df, ["source_id"], ORDER, _bucket(bucket_seconds), [agg])
+
+    valid = scanned(rows, RunningSum("unread", F.col("bad"))).where("bad = 0")
+    linked = scanned(valid, RunningMax("before", F.struct(*ORDER, "counter", "unread"), exclusive=True))
+    # counters start at 0, so one less never overflows
+    jumps = linked.where("counter <= before.counter or counter - 1 > before.counter")
+    restart = F.when(F.col("counter") <= F.col("before.counter"), 1).otherwise(0)
+    return scanned(jumps, RunningSum("restarts", restart)).where("counter > before.counter").select(
+        "source_id", (F.col("restarts") + 1).alias("run_no"), (F.col("before.counter") + 1).alias("first_missing"),
+        (F.col("counter") - 1).alias("last_missing"), F.col("before.arrival_ts").alias("last_seen_ts"),
+        F.col("arrival_ts").alias("resumed_ts"), (F.col("unread") - F.col("before.unread")).alias("unreadable"))

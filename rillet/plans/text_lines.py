@@ -19,6 +19,7 @@ from rillet.operators.joins import broadcast_if_small
 from rillet.operators.words import explode_tokens, running_word_count, word_totals as count_words
 from rillet.session import run_dir
 from rillet.sinks.files import read_text_records, write_delimited_text
+from rillet.sinks.output_format import DelimitedTextFormat, OutputFormat, write_with_format
 from rillet.sources.tables import read_table
 
 LINE_ORDER = ["arrival_ts", "line_id"]
@@ -288,13 +289,11 @@ def route_lines_by_channel_slot(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def word_totals_custom_format(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              format_class: str = "rillet.sinks.output_format.DelimitedTextFormat"
-                              ) -> DataFrame:
+                              output_format: Callable[[], OutputFormat] = DelimitedTextFormat) -> DataFrame:
     """Write word totals through a user-supplied output format (configure,
     open per task, write per record, close) and return the records read back."""
-    from rillet.sinks.output_format import write_with_format
     path = out_dir or run_dir(spark, "custom-format")
-    write_with_format(word_totals(spark, data_dir), path, format_class)
+    write_with_format(word_totals(spark, data_dir), path, output_format)
     return read_text_records(spark, path)
 
 

@@ -1,17 +1,21 @@
-"""Pluggable output formats written through a Python data source.
+"""Output formats of the caller, written by one task per partition.
 
-A user format implements four hooks: ``configure(options)`` once per task,
+A format implements four hooks: ``configure(options)`` once per task,
 ``open(task_number, num_tasks)``, ``write_record(record)`` per record and
-``close()``. Spark runs one writer per task on the executors; the format class
-is named by its import path in the ``format_class`` option.
+``close()``. Its files go to the folder in ``options["path"]``, which belongs to
+one attempt of one task. They move to the target folder once every task has
+finished; if a task fails for good, none does and all are deleted.
 """
 
 from __future__ import annotations
 
-import importlib
+import json
+import uuid
+from collections.abc import Callable
 
 from pyarrow import fs as pafs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 
@@ -33,67 +37,94 @@ class OutputFormat:
 
 class DelimitedTextFormat(OutputFormat):
     """Writes each record's fields joined by a tab, one line per record, into
-    one file per task (``part-<task>.txt`` under the ``path`` option)."""
+    one file per task (``part-<task>-of-<tasks>.txt``)."""
 
-    def configure(self, options: dict) -> None:
-        self.path = options["path"]
-        self.sep = options.get("sep", "\t")
+    suffix = "txt"
 
     def open(self, task_number: int, num_tasks: int) -> None:
-        self.filesystem, base = pafs.FileSystem.from_uri(self.path)
-        self.filesystem.create_dir(base, recursive=True)
-        self.stream = self.filesystem.open_output_stream(f"{base}/part-{task_number:05d}-of-{num_tasks:05d}.txt")
+        filesystem, base = pafs.FileSystem.from_uri(self.options["path"])
+        filesystem.create_dir(base, recursive=True)
+        self.stream = filesystem.open_output_stream(
+            f"{base}/part-{task_number:05d}-of-{num_tasks:05d}.{self.suffix}")
+
+    def line(self, record) -> str:
+        return self.options.get("sep", "\t").join("" if v is None else str(v) for v in record)
 
     def write_record(self, record) -> None:
-        line = self.sep.join("" if v is None else str(v) for v in record) + "\n"
-        self.stream.write(line.encode("utf-8"))
+        self.stream.write(f"{self.line(record)}\n".encode())
 
     def close(self) -> None:
         self.stream.close()
 
 
-class _FormatCommit(WriterCommitMessage):
-    def __init__(self, task: int, records: int):
-        self.task, self.records = task, records
+class JsonLinesFormat(DelimitedTextFormat):
+    """Writes each record as a JSON object, which keeps nulls and white space."""
+
+    suffix = "json"
+
+    def line(self, record) -> str:
+        return json.dumps(record.asDict(), ensure_ascii=False)
+
+
+class _Written(WriterCommitMessage):
+    def __init__(self, folder: str):
+        self.folder = folder
 
 
 class _FormatWriter(DataSourceWriter):
-    def __init__(self, options: dict):
-        self.options = dict(options)
+    def __init__(self, make: Callable[[], OutputFormat], path: str, tasks: int, options: dict):
+        self.make, self.path, self.tasks, self.options = make, path, tasks, options
+        self.staging = f"{path}/_staging-{uuid.uuid4().hex}"
 
     def write(self, iterator):
-        module, _, cls = self.options["format_class"].rpartition(".")
-        fmt: OutputFormat = getattr(importlib.import_module(module), cls)()
-        fmt.configure(self.options)
-        ctx = TaskContext.get()
-        task = ctx.partitionId() if ctx else 0
-        fmt.open(task, int(self.options.get("num_tasks", "1")))
-        n = 0
+        task = TaskContext.get()
+        folder = f"{self.staging}/{task.partitionId()}-{task.taskAttemptId()}"
+        made = self.make()
+        made.configure({**self.options, "path": folder})
+        made.open(task.partitionId(), self.tasks)
         try:
             for row in iterator:
-                fmt.write_record(row)
-                n += 1
+                made.write_record(row)
         finally:
-            fmt.close()
-        return _FormatCommit(task, n)
-
-
-class OutputFormatDataSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "rillet_output_format"
-
-    def writer(self, schema, overwrite):
-        return _FormatWriter(self.options)
-
-
-def write_with_format(df, path: str, format_class: str, **options) -> None:
-    """Write ``df`` through the output format ``format_class`` (import path)."""
-    spark = df.sparkSession
-    spark.dataSource.register(OutputFormatDataSource)
-    num_tasks = df.rdd.getNumPartitions()
-    writer = df.write.format("rillet_output_format").mode("append").option("path", path) \
-        .option("format_class", format_class).option("num_tasks", str(num_tasks))
-    for k, v in options.items():
-        writer = writer.option(k, str(v))
-    writer.save()
+            made.close()
+        return _Written(folder)
+
+    def commit(self, messages):
+        filesystem, target = pafs.FileSystem.from_uri(self.path)
+        for message in messages:
+            _, folder = pafs.FileSystem.from_uri(message.folder)
+            for file in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+                filesystem.move(file.path, f"{target}/{file.base_name}")
+        self.abort(messages)
+
+    def abort(self, messages):
+        filesystem, staging = pafs.FileSystem.from_uri(self.staging)
+        if filesystem.get_file_info(staging).type == pafs.FileType.Directory:
+            filesystem.delete_dir(staging)
+
+
+def write_with_format(df: DataFrame, path: str, output_format: Callable[[], OutputFormat],
+                      tasks: int | None = None, **options) -> None:
+    """Write ``df`` to a new folder ``path`` through the formats that
+    ``output_format`` makes, one for each task. ``tasks`` is the number of
+    partitions of a ``df`` whose rows are already where they belong; without it,
+    rows are spread evenly."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    filesystem, base = pafs.FileSystem.from_uri(path)
+    if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(path)
+    if tasks is None:
+        tasks = spark.sparkContext.defaultParallelism
+        df = df.repartition(tasks)
+    writer = _FormatWriter(output_format, path, tasks, options)
+
+    class Format(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "rillet_output_format"
+
+        def writer(self, schema, overwrite):
+            return writer
+
+    spark.dataSource.register(Format)
+    df.write.format("rillet_output_format").mode("append").save()

@@ -6,8 +6,8 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from rillet.plans import documents, events, feeds, ranges, scores, stamped, text_lines
-from rillet.streaming import jobs
+from rillet.plans import documents, events, feeds, ranges, scores, search, stamped, text_lines
+from rillet.streaming import event_sessions, jobs
 
 PAIRS = [
     (text_lines.token_pairs, text_lines.TOKEN_PAIRS_SQL),
@@ -71,6 +71,9 @@ PAIRS = [
     (stamped.punctuated_watermark_word_count, stamped.PUNCTUATED_WATERMARK_WORD_COUNT_SQL),
     (stamped.periodic_watermark_word_count, stamped.PERIODIC_WATERMARK_WORD_COUNT_SQL),
     (stamped.source_watermark_word_count, stamped.SOURCE_WATERMARK_WORD_COUNT_SQL),
+    (stamped.counter_gap_audit, stamped.COUNTER_GAPS_SQL),
+    (search.text_search_index, search.SEARCH_INDEX_SQL),
+    (event_sessions.word_event_sessions, event_sessions.WORD_EVENT_SESSIONS_SQL),
 ]
 
 DIRS = ["odd", "sf0.001"]
