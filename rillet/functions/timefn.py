@@ -25,7 +25,3 @@ def time_bucket(micros: Column, width_seconds: float) -> Column:
     the ordered scans require."""
     width = max(1, int(width_seconds * 1_000_000))
     return F.floor(micros / F.lit(width)).cast("long")
-
-
-def millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
