@@ -1,4 +1,4 @@
-"""Integer range expansion and decimal text."""
+"""Integer range expansion."""
 
 from __future__ import annotations
 
