@@ -70,8 +70,10 @@ def sketch_keys(shingles: np.ndarray, percent: int, popular: np.ndarray) -> np.n
 
     If two linked sets differ in at most ``differ`` cells, one of any
     ``differ`` + 1 filled cells of either is the same in the other. Both send
-    those that hold the rarest shingles, in the order that ``popular`` gives, so
-    they have one in common, while passages that many texts share stay out."""
+    those that hold the rarest shingles, in the order that ``popular`` gives, and
+    of these the fullest, so they have one in common, while passages that many
+    texts share stay out: a full cell of two texts is rarely the same by a passage
+    alone."""
     size, ends = len(shingles), size_bands(percent)
     band = int(np.searchsorted(ends, size, "right")) - 1
     rarity, keys = popular[shingles >> np.uint64(64 - POPULAR_BITS)], []
@@ -91,7 +93,7 @@ def sketch_keys(shingles: np.ndarray, percent: int, popular: np.ndarray) -> np.n
         name = np.arange(cells, dtype=np.uint64) + np.uint64(b << 40)
         values = mix(parity + mix(name))
         if filled.sum() > differ:  # else, which is rare, empty cells have to count as well
-            order = np.lexsort((values, rarest, ~filled))
+            order = np.lexsort((values, -np.bincount(cell, minlength=cells), rarest, ~filled))
             values = values[order[:differ + 1]]
         keys.append(values)
     return np.concatenate(keys) if keys else shingles[:0]
@@ -267,13 +269,15 @@ def _compare(clustered: DataFrame, link, percent: int) -> DataFrame:
     size = F.expr("octet_length(items) div 8")
     clusters = clustered.groupBy("cluster").agg(
         F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int").alias("blocks"),
-        F.min("set_id").alias("first"))
+        F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").drop("last")
     dealt = clustered.join(clusters, "cluster").withColumn(
         "block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     alone = dealt.withColumn("block", F.explode(F.when(
         F.col("set_id") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1))
         .otherwise(F.array("block"))))
-    links, _ = store(alone.groupBy("cluster", "block").applyInPandas(
+    # as many tasks as the session asks for: few bytes take long to compare
+    tasks = int(clustered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links, _ = store(alone.repartition(tasks, "cluster", "block").groupBy("cluster", "block").applyInPandas(
         _link_blocks(link, percent), "a long, b long"), "links")
     if clusters.where("blocks > 1").isEmpty():
         return links

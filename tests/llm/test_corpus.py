@@ -68,6 +68,18 @@ def test_near_duplicates_compares_blocks_of_large_clusters(docs, monkeypatch):
     assert sorted(map(tuple, jaccard.near_duplicates(docs, width=3, percent=80).collect())) == whole
 
 
+def test_a_shared_passage_alone_rarely_brings_texts_together():
+    random = np.random.default_rng(1)
+    passage = random.integers(0, 2**64, 50, np.uint64)
+    sets = [np.unique(np.concatenate([passage, random.integers(0, 2**64, 450, np.uint64)])) for _ in range(40)]
+    popular = np.zeros(1 << jaccard.POPULAR_BITS, np.int64)
+    keys = [set(jaccard.sketch_keys(s, 80, popular).tolist()) for s in sets]
+    met = [bool(keys[i] & keys[j]) for i in range(40) for j in range(i)]
+    assert sum(met) < len(met) / 2
+    near = np.unique(np.concatenate([sets[0][55:], random.integers(0, 2**64, 55, np.uint64)]))  # similarity 0.8
+    assert keys[0] & set(jaccard.sketch_keys(near, 80, popular).tolist())
+
+
 def test_repeated_passages(docs, nothing):
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
