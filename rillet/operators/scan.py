@@ -28,7 +28,7 @@ from rillet.functions.timefn import epoch_micros
 
 BUCKET = "_bucket"
 #: Rows of one key that a bucket may hold; fuller ones are cut.
-MOST_ROWS = 1 << 24
+MOST_ROWS = 1 << 22
 
 
 class ScanAgg:
@@ -226,12 +226,23 @@ def cut_full_buckets(df: DataFrame, keys: list[str], order: list[str], most_rows
     return with_parts(placed, "left").withColumn(BUCKET, F.struct(BUCKET, "_piece")).select(df.columns)
 
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+def _bucketed(df: DataFrame, bucket: Column | None) -> DataFrame:
+    return df.withColumn(BUCKET, F.lit(0) if bucket is None else bucket)
+
+
+def _join_parts(base: DataFrame, prefixes: DataFrame, parts: list[str]) -> DataFrame:
+    """Join on ``_part``, a struct of the columns ``parts``, which are shuffled in
+    it only."""
+    return base.drop(*parts).join(prefixes, "_part").withColumns({c: F.col("_part")[c] for c in parts})
+
+
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column | None,
                  aggs: list[ScanAgg], copy_out: str | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. a time bucket of the
-    leading order column). Rows tied on the whole order must be exact copies;
+    leading order column). Without one, only keys with very many rows are cut,
+    which suits many keys: the summary has about one row for each. Rows tied on the whole order must be exact copies;
     they take consecutive places in some order, and ``copy_out`` (if given)
     names a column holding each copy's 0-based place among its copies, in the
     order the aggregates saw them, so later steps can keep that order.
@@ -240,7 +251,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     cols = [c for c in df.columns if c != BUCKET]
     # one column for key and bucket: null keys are equal in it, and the join and
     # the windows share its shuffle
-    base = cut_full_buckets(df.withColumn(BUCKET, bucket), keys, order).withColumn(
+    base = cut_full_buckets(_bucketed(df, bucket), keys, order).withColumn(
         "_part", F.struct(*keys, BUCKET))
     order_struct = F.struct(*[F.col(c) for c in order])
     summary = base.groupBy("_part").agg(
@@ -249,7 +260,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
         f"_part.{BUCKET}").rowsBetween(Window.unboundedPreceding, -1)
     prefixes = summary.select(
         "_part", *[a.prefix(F.col(f"_s{i}"), w_prev).alias(f"_p{i}") for i, a in enumerate(aggs)])
-    joined = base.join(prefixes, "_part")
+    joined = _join_parts(base, prefixes, [*keys, BUCKET])
     w_rank = Window.partitionBy("_part").orderBy(*order)
     w_run = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [(F.row_number().over(w_rank) - F.rank().over(w_rank)).cast("long").alias(copy_out)] \
@@ -264,23 +275,24 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
 
 
 def occurrence_count(df: DataFrame, key: str, record: list[str], pos: str,
-                     bucket: Column, out: str = "running_count") -> DataFrame:
+                     bucket: Column | None, out: str = "running_count") -> DataFrame:
     """Running count of ``key`` over items of ordered records.
 
     Records are ordered by ``record`` (e.g. arrival time, then record id); the
     items of a record follow ``pos``. Exact copies of a record share ``record``
     and follow each other whole: all items of the first copy, then of the next.
+    ``bucket`` is as in :func:`ordered_scan`.
     A plain ordering by (record, pos) would interleave the copies, so the rank
     inside a record group is rebuilt as ``copy * items_per_copy + item``.
     """
     cols = [c for c in df.columns if c != BUCKET]
-    base = cut_full_buckets(df.withColumn(BUCKET, bucket), [key], record).withColumn(
+    base = cut_full_buckets(_bucketed(df, bucket), [key], record).withColumn(
         "_part", F.struct(key, BUCKET))
     summary = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w_prev = Window.partitionBy(f"_part.{key}").orderBy(f"_part.{BUCKET}").rowsBetween(
         Window.unboundedPreceding, -1)
     prefixes = summary.select("_part", F.sum("_cnt").over(w_prev).alias("_off"))
-    joined = base.join(prefixes, "_part")
+    joined = _join_parts(base, prefixes, [key, BUCKET])
     w_group = Window.partitionBy("_part").orderBy(*record)
     w_items = Window.partitionBy("_part", *record).orderBy(pos)
     w_whole = Window.partitionBy("_part", *record)

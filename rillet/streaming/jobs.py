@@ -384,11 +384,10 @@ def counter_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     register_counters(spark)
     records = spark.readStream.format("rillet_counter").option("n", str(n)).load()
     words = records.select("seq", F.col("payload").alias("word"))
-    counted = running_count_stream(words, "word", ["seq"], None).select("word", "running_count")
-    run_until_caught_up(counted.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{path}/result").option("checkpointLocation", f"{path}/checkpoint"),
-                        available_now=False)
-    return spark.read.parquet(f"{path}/result")
+    schema = "seq long, word string, running_count long, batch_id long"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch_id").parquet(f"{path}/result")
+    run_until_caught_up(running_count_stream(words, "word", ["seq"], path), available_now=False)
+    return spark.read.schema(schema).parquet(f"{path}/result").select("word", "running_count")
 
 
 def ingest_stamped(spark: SparkSession, data_dir: str, path: str, dated: bool = False) -> None:

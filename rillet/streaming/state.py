@@ -1,11 +1,10 @@
-"""Keyed-state processors for Structured Streaming (``applyInPandasWithState``).
+"""Stateful processors for Structured Streaming.
 
 Rolling outputs must come out once per record, which update-mode aggregation
-cannot do (it emits once per key per micro-batch). These processors keep one
-small state row per key and emit per-record rows in order; within a
-micro-batch all of a key's rows are sorted together (not one Arrow chunk at a
-time). Results equal the batch operators when each key's records arrive in
-order across micro-batches.
+cannot do (it emits once per key per micro-batch). Running counts add the counts
+of earlier micro-batches, kept in a table, to those within a batch; session joins
+keep one small state row per key (``applyInPandasWithState``). Results equal the
+batch operators when each key's records arrive in order across micro-batches.
 """
 
 from __future__ import annotations
@@ -14,37 +13,39 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-
-def _copy_major(pdf: pd.DataFrame, record: list[str], pos: str | None) -> pd.DataFrame:
-    """Order rows by record, then copy, then item position: exact copies of a
-    record follow each other whole rather than interleaving by position."""
-    items = record + ([pos] if pos else [])
-    pdf = pdf.sort_values(items, kind="mergesort")
-    pdf["_copy"] = pdf.groupby(items, sort=False, dropna=False).cumcount()
-    return pdf.sort_values(record + ["_copy"] + ([pos] if pos else []), kind="mergesort")
-
-
-def running_count_stream(stream: DataFrame, key: str, record: list[str], pos: str | None,
-                         out: str = "running_count") -> DataFrame:
-    """Per-record running count of ``key`` on a stream (state: the count so far)."""
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields]
-                           + [f"{out} long"])
-    cols = stream.columns + [out]
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = _copy_major(pdf, record, pos)
-        pdf[out] = range(seen + 1, seen + len(pdf) + 1)
-        state.update((seen + len(pdf),))
-        yield pdf[cols]
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, "seen long", "append", GroupStateTimeout.NoTimeout)
+from rillet.operators.scan import RowCount, null_safe_join, ordered_scan
+
+
+def running_count_stream(stream: DataFrame, key: str, record: list[str], path: str,
+                         out: str = "running_count") -> DataStreamWriter:
+    """A writer that adds to every record of a stream how often its ``key`` has
+    occurred so far, in the order of ``record`` within a micro-batch.
+
+    Records go to ``<path>/result``; ``<path>/counts`` keeps each batch's
+    occurrences per key, which later batches add up. Both are written under the
+    batch id, so a replayed batch overwrites its own rows. Millions of keys
+    cost no more than their rows: no function is called for each of them."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            counted = ordered_scan(rows, [key], record, None, [RowCount(out)])
+            if batch_id:
+                earlier = batch.sparkSession.read.schema(f"{key} {kind}, seen long, batch_id long").parquet(
+                    f"{path}/counts").where(F.col("batch_id") < batch_id).groupBy(key).agg(F.sum("seen").alias("seen"))
+                counted = null_safe_join(counted, earlier, [key], "left").withColumn(
+                    out, F.col(out) + F.coalesce("seen", F.lit(0)))
+            counted.select(*batch.columns, out).write.mode("overwrite").parquet(f"{path}/result/batch_id={batch_id}")
+            rows.groupBy(key).agg(F.count(F.lit(1)).alias("seen")).write.mode("overwrite").parquet(
+                f"{path}/counts/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    kind = stream.schema[key].dataType.simpleString()
+    return stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{path}/checkpoint")
 
 
 def session_join_stream(stream: DataFrame, key: str, us: str, order: list[str], side: str,

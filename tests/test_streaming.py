@@ -95,6 +95,30 @@ def test_callback_sink_counts_hold_no_word_in_one_python_task(spark, sf_small, t
     assert got.count() == text_lines.word_running_counts(spark, sf_small).count()
 
 
+def test_running_counts_go_on_in_later_batches(spark, tmp_path):
+    from rillet.sources.tables import stream_table
+    from rillet.streaming.state import running_count_stream
+    source, out = tmp_path / "words.parquet", str(tmp_path / "out")
+    for batch in ([(1, "a"), (2, None), (3, "a")], [(4, "b"), (5, "a"), (6, None)], [(7, "b")]):
+        spark.createDataFrame(batch, "seq long, word string").coalesce(1).write.mode("append").parquet(str(source))
+        jobs.run_until_caught_up(running_count_stream(
+            stream_table(spark, str(tmp_path), "words"), "word", ["seq"], out))
+    got = spark.read.parquet(f"{out}/result").select("seq", "word", "running_count").orderBy("seq").collect()
+    assert list(map(tuple, got)) == [(1, "a", 1), (2, None, 1), (3, "a", 2), (4, "b", 1), (5, "a", 3), (6, None, 2),
+                                     (7, "b", 2)]
+
+
+def test_counter_words_cost_no_python_call_each(spark, tmp_path, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("a function would be called for every word")
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    for n in (0, 30):
+        data = tmp_path / str(n)
+        spark.range(n).selectExpr("id as seq").write.parquet(str(data / "stamped_records.parquet"))
+        got = jobs.counter_word_count(spark, str(data), out_dir=str(tmp_path / f"out{n}"))
+        assert rows(got) == sorted((str(k), 1) for k in range(n))
+
+
 def test_lines_are_ingested_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         lines = jobs.ingest_lines_once(spark, odd_dir, out_dir=str(tmp_path / "once"))
