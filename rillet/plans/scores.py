@@ -272,9 +272,7 @@ def custom_partition_scores(spark: SparkSession, data_dir: str, n: int = 2,
         return keys.map(lambda k: partitioner(k, n)).astype("int32")
 
     df = _scores(spark, data_dir).select("seq", "grp", "key", "name", "score")
-    place_by_id(df, n, pick(F.col("key"))).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("seq", "grp", "key", "name", "score",
-                                           F.col("partition_id").cast("int"))
+    return place_by_id(df, n, pick(F.col("key")), path)
 
 
 def balanced_score_export(spark: SparkSession, data_dir: str, n: int = 8,

@@ -33,8 +33,11 @@ def write_labelled(outputs: dict[str, DataFrame], path: str) -> None:
     merged.write.mode("errorifexists").partitionBy("label").parquet(path)
 
 
-def place_by_id(df: DataFrame, n: int, partition_id: Column) -> DataFrame:
-    """Put each row in output partition ``partition_id mod n`` (a user-chosen
-    partition, not a hash of it) and record where it landed."""
-    placed = df.repartitionById(n, F.pmod(partition_id, F.lit(n)))
-    return placed.withColumn("partition_id", F.spark_partition_id())
+def place_by_id(df: DataFrame, n: int, partition_id: Column, path: str) -> DataFrame:
+    """Write each row to output partition ``partition_id mod n`` (a user-chosen
+    partition, not a hash of it) and read the rows back with the partition that
+    they landed in. A partition is a folder that every task with rows for it
+    writes a file to, so one that takes all rows is not left to one task."""
+    placed = df.withColumn("partition_id", F.pmod(partition_id, F.lit(n)).cast("int"))
+    placed.write.mode("errorifexists").partitionBy("partition_id").parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)

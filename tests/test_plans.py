@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from rillet.operators import scan
-from rillet.operators.scan import BUCKET, RowCount, RunningSum, cut_full_buckets, ordered_scan
+from rillet.operators.scan import BUCKET, RowCount, RunningSum, cut_full_buckets, occurrence_count, ordered_scan
 from rillet.plans import feeds, scores
+from rillet.sources.tables import spread_rows
 
 
 @pytest.fixture
@@ -63,3 +64,29 @@ def test_hash_shuffles(spark, sf_small, query, most):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "Reused" not in line]
     assert 0 < len(shuffles) <= most, "\n".join(shuffles)
+
+
+def test_a_partition_that_takes_all_rows_is_written_by_many_tasks(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    spark.range(400).selectExpr("id as seq", "'g' as grp", "'k' as key", "'n' as name", "1 as score",
+                                "timestamp_seconds(id) as arrival_ts").write.parquet(str(data / "score_records.parquet"))
+    got = scores.custom_partition_scores(spark, str(data), out_dir=str(out))
+    assert {r.partition_id for r in got.collect()} == {1} and got.count() == 400
+    assert len(list((out / "partition_id=1").glob("*.parquet"))) > 1
+
+
+def test_tasks_get_a_bounded_part_of_the_input(spark):
+    rows = spark.range(0, 100_000, 1, 2)
+    assert spread_rows(rows, task_bytes=40_000).rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("most_rows", [50, 1 << 22])
+def test_only_frequent_keys_are_counted_in_buckets(spark, crowded, monkeypatch, most_rows):
+    monkeypatch.setattr(scan, "MOST_ROWS", most_rows)
+    tokens = crowded.select("id", F.lit(0).alias("pos"), F.when(F.col("odd"), "often").otherwise(
+        F.col("id").cast("string")).alias("word"))
+    got = occurrence_count(tokens, "word", ["id"], "pos", None)
+    assert (got.select(BUCKET).distinct().count() > 1) == (most_rows == 50)
+    often = got.where("word = 'often'").orderBy("id").select("running_count").collect()
+    assert [r[0] for r in often] == list(range(1, len(often) + 1))
+    assert got.where("word != 'often' and running_count != 1").isEmpty()
