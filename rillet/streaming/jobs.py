@@ -243,7 +243,11 @@ def word_count_callback_sink(spark: SparkSession, data_dir: str, out_dir: str |
     table = table_path(path, "counts")
     spark.createDataFrame([], counted.schema).write.mode("ignore").parquet(table)
     known = spark.read.schema(counted.schema).parquet(table)
-    counted.join(known, ["word", "running_count"], "left_anti").write.mode("append").parquet(table)
+    if not known.isEmpty():
+        last = known.groupBy("word").agg(F.max("running_count").alias("last"))
+        counted = counted.join(last, "word", "left").where(
+            F.col("running_count") > F.coalesce("last", F.lit(0))).drop("last")
+    counted.write.mode("append").parquet(table)
 
     schema = pa.schema([("word", pa.string()), ("running_count", pa.int64())])
     sink = RecordContextSink(f"{path}/result", ["word", "running_count"], schema)
