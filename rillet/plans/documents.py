@@ -52,14 +52,15 @@ def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_word_running_count(spark: SparkSession, data_dir: str,
-                                docs_per_bucket: int = 1000) -> DataFrame:
+                                docs_per_bucket: int | None = None) -> DataFrame:
     """Running count of each word in (doc_id, line_no, token_no) order, one row
-    per occurrence. Documents are grouped in id ranges so a frequent word is
-    counted in many tasks, then offset by the counts of earlier ranges.
+    per occurrence. A very frequent word is counted in ranges of documents, in
+    many tasks, then offset by the counts of earlier ranges; ``docs_per_bucket``
+    cuts all words into such ranges.
     Document ids are unique, so the order has no ties and a plain row count
     per (word, range) suffices."""
     tokens = document_tokens(spark, data_dir)
-    bucket = F.floor(F.col("doc_id") / F.lit(docs_per_bucket)).cast("long")
+    bucket = None if docs_per_bucket is None else F.floor(F.col("doc_id") / F.lit(docs_per_bucket)).cast("long")
     out = ordered_scan(tokens, ["word"], ["doc_id", "line_no", "token_no"], bucket,
                        [RowCount("running_count")])
     return out.select("doc_id", "line_no", F.col("token_no").cast("int"), "word", "running_count")
