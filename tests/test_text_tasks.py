@@ -24,8 +24,8 @@ def many_lines(tmp_path, monkeypatch):
 @pytest.mark.parametrize("seconds", [None, 3])
 def test_running_counts_use_more_tasks_for_more_text(spark, many_lines, seconds):
     folder, tasks = many_lines
-    got = text_lines.word_running_counts(spark, folder, seconds)
-    assert_same(got, duck(folder), text_lines.WORD_RUNNING_COUNTS_SQL)
+    got = text_lines.repeated_words(spark, folder, seconds)
+    assert_same(got, duck(folder), text_lines.REPEATED_WORDS_SQL)
     assert got.rdd.getNumPartitions() == tasks > 20
     assert_same(text_lines.running_counts_text_export(spark, folder, bucket_seconds=seconds), duck(folder),
                 text_lines.RUNNING_COUNTS_TEXT_EXPORT_SQL)
