@@ -29,3 +29,10 @@ def test_running_counts_use_more_tasks_for_more_text(spark, many_lines, seconds)
     assert got.rdd.getNumPartitions() == tasks > 20
     assert_same(text_lines.running_counts_text_export(spark, folder, bucket_seconds=seconds), duck(folder),
                 text_lines.RUNNING_COUNTS_TEXT_EXPORT_SQL)
+
+
+def test_word_pairs_use_more_tasks_for_more_text(spark, many_lines):
+    folder, tasks = many_lines
+    got = text_lines.word_pair_totals(spark, folder)
+    assert_same(got, duck(folder), text_lines.WORD_PAIR_TOTALS_SQL)
+    assert got.rdd.getNumPartitions() == tasks > 20
