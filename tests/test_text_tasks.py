@@ -1,12 +1,16 @@
 """Counts over much text: the number of tasks follows the text."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from rillet.operators import words
 from rillet.plans import text_lines
+from rillet.session import work_root
 
 
 @pytest.fixture
@@ -31,6 +35,15 @@ def test_running_counts_use_more_tasks_for_more_text(spark, many_lines, seconds)
                 text_lines.RUNNING_COUNTS_TEXT_EXPORT_SQL)
 
 
+def test_running_counts_deal_lines_evenly_and_write_no_copy(spark, many_lines):
+    folder, tasks = many_lines
+    stored = os.listdir(work_root(spark).removeprefix("file:"))
+    got = text_lines.word_running_counts(spark, folder)
+    rows = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) == tasks and max(rows) < 3 * sum(rows) / tasks
+    assert os.listdir(work_root(spark).removeprefix("file:")) == stored
+
+
 def test_word_pairs_use_more_tasks_for_more_text(spark, many_lines):
     folder, tasks = many_lines
     got = text_lines.word_pair_totals(spark, folder)
