word_count_callback_sink_job: read and shuffle the lines once for both counts

Symptom: Running word counts scanned the text lines twice and shuffled them twice, once to count the words of each stretch of lines and once to number their occurrences.
Evidence: Over 0.07 GB of lines the job wrote 296 MB of shuffle data and read 29.71 million rows; its plan had two scans and two exchanges of the same lines.
Fix: Both counts start from the same shuffled lines, and the counts of earlier stretches are merged in by a join that moves no words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 2406 s, shuffle 3.01 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.68 GB, longest task 53 -> 99 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 12384 -> 8102 s, shuffle 19.24 -> 13.89 GB, spill 0.00 -> 0.00 GB, read 34.29 -> 29.01 GB, longest task 106 -> 58 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 2100 -> 1374 s, shuffle 3.01 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.68 GB, longest task 83 -> 56 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -101,21 +101,20 @@ def running_line_word_count(lines: DataFrame, line: str, record: list[str], buck
     not fall in ``record``, cuts the stretches further.
     """
     tasks = _text_tasks(lines, line, task_text)
-    stretches = lines.select(*record, line, _stretch(lines, record, tasks).alias("_stretch"),
-                             *([] if bucket is None else [bucket.alias(BUCKET)]))
+    stretch = _stretch(lines, record, tasks)
+    # found again from the record after the shuffle, so that both uses of the lines share it
+    stretches = lines.select(*record, line).repartitionById(tasks, stretch).select(
+        *record, line, stretch.alias("_stretch"), *([] if bucket is None else [F.struct(bucket).alias(BUCKET)]))
     part = [c for c in stretches.columns if c in ("_stretch", BUCKET)]
     before = Window.partitionBy(word).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
-    counted = explode_tokens(stretches.repartitionById(tasks, F.col("_stretch")), line, part, pos, word).groupBy(
-        word, *part).agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = counted.repartition(tasks, word).select(
-        *part, F.col(word).alias(line), F.sum("_cnt").over(before).alias("_earlier")).where("_earlier > 0")
-
-    # a word's earlier count travels with the lines, as a row that comes first and counts for so many
-    both = stretches.unionByName(earlier, allowMissingColumns=True).repartitionById(tasks, F.col("_stretch"))
-    is_line, in_order = F.col("_earlier").isNull(), Window.partitionBy(*part).orderBy(*record)
-    words = F.when(is_line, split_tokens(F.col(line))).otherwise(F.array(line))
-    tokens = both.withColumn("_line", F.when(is_line, F.row_number().over(in_order)).otherwise(0)).select(
-        *record, *part, "_line", "_earlier", F.posexplode(words).alias(pos, word))
-    so_far = Window.partitionBy(word, *part).orderBy("_line", pos).rowsBetween(Window.unboundedPreceding, 0)
-    return tokens.withColumn(out, F.sum(F.coalesce("_earlier", F.lit(1))).over(so_far)).where(is_line).select(
-        *record, pos, word, out)
+    counted = explode_tokens(stretches, line, part, pos, word).groupBy(word, *part).agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = counted.repartition(tasks, word).select(word, *part, F.sum("_cnt").over(before).alias("_earlier")).where(
+        "_earlier > 0").repartitionById(tasks, F.col("_stretch"))
+
+    in_order = Window.partitionBy(*part).orderBy(*record)
+    tokens = explode_tokens(stretches.withColumn("_line", F.row_number().over(in_order)), line,
+                            [*record, *part, "_line"], pos, word)
+    within = tokens.withColumn("_within", F.row_number().over(Window.partitionBy(word, *part).orderBy("_line", pos)))
+    # both sides lie by stretch, and the words are sorted: merging them moves nothing
+    return within.join(earlier.hint("merge"), [word, *part], "left").select(
+        *record, pos, word, (F.coalesce("_earlier", F.lit(0)) + F.col("_within")).alias(out))

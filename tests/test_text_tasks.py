@@ -1,6 +1,8 @@
 """Counts over much text: the number of tasks follows the text."""
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,6 +46,32 @@ def test_running_counts_deal_lines_evenly_and_write_no_copy(spark, many_lines):
     assert os.listdir(work_root(spark).removeprefix("file:")) == stored
 
 
+def test_running_counts_read_and_shuffle_the_lines_once(spark, many_lines):
+    folder, _ = many_lines
+    got = text_lines.word_running_counts(spark, folder)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("seconds", [None, 2])
+def test_running_counts_of_odd_lines(spark, monkeypatch, seconds):
+    monkeypatch.setattr(words, "TASK_TEXT", 4)
+    at = [dt.datetime(2024, 1, 1, 0, 0, s) for s in range(6)] + [None, None]
+    rows = [(4, at[4], "a  b "), (None, at[3], "b a"), (1, at[6], "a c"), (2, at[1], None), (2, at[2], "   "),
+            (3, at[2], ""), (4, at[4], "a  b "), (None, at[7], "a"), (5, at[5], "\ta a")]
+    lines = spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, line string")
+    seen, expected = Counter(), []
+    for line_id, _, line in sorted(rows, key=lambda r: (r[1] is not None, r[1] or at[0], r[0] is not None, r[0] or 0)):
+        found = [] if line is None else line.rstrip(" ").split(" ") if line.strip(" ") or not line else []
+        for pos, word in enumerate(found):
+            seen[word] += 1
+            expected.append((line_id, pos, word, seen[word]))
+    got = [tuple(r) for r in text_lines.running_counts(lines, seconds).collect()]
+    assert Counter(got) == Counter(expected)
+    assert text_lines.running_counts(lines.limit(0), seconds).collect() == []
+
+
 def test_word_pairs_use_more_tasks_for_more_text(spark, many_lines):
     folder, tasks = many_lines
     got = text_lines.word_pair_totals(spark, folder)
