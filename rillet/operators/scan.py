@@ -29,6 +29,8 @@ from rillet.functions.timefn import epoch_micros
 BUCKET = "_bucket"
 #: Rows of one key that a bucket may hold; fuller ones are cut.
 MOST_ROWS = 1 << 22
+#: Groups of keys that are counted, and cut, together in a scan without buckets.
+KEY_GROUPS = 1 << 12
 
 
 class ScanAgg:
@@ -230,10 +232,10 @@ def _bucketed(df: DataFrame, bucket: Column | None) -> DataFrame:
     return df.withColumn(BUCKET, F.lit(0) if bucket is None else bucket)
 
 
-def _join_parts(base: DataFrame, prefixes: DataFrame, parts: list[str]) -> DataFrame:
+def _join_parts(base: DataFrame, prefixes: DataFrame, parts: list[str], how: str = "inner") -> DataFrame:
     """Join on ``_part``, a struct of the columns ``parts``, which are shuffled in
     it only."""
-    return base.drop(*parts).join(prefixes, "_part").withColumns({c: F.col("_part")[c] for c in parts})
+    return base.drop(*parts).join(prefixes, "_part", how).withColumns({c: F.col("_part")[c] for c in parts})
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column | None,
@@ -241,27 +243,36 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     """Add running aggregates per ``keys`` in ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. a time bucket of the
-    leading order column). Without one, only keys with very many rows are cut,
-    which suits many keys: the summary has about one row for each. Rows tied on the whole order must be exact copies;
+    leading order column). Without one, only keys with very many rows are cut, and
+    the few that share a group with them. This suits many keys: if none has so many,
+    the rows are neither summarized nor joined. Rows tied on the whole order must be exact copies;
     they take consecutive places in some order, and ``copy_out`` (if given)
     names a column holding each copy's 0-based place among its copies, in the
     order the aggregates saw them, so later steps can keep that order.
     Returns ``df``'s columns plus one column per aggregate.
     """
     cols = [c for c in df.columns if c != BUCKET]
-    # one column for key and bucket: null keys are equal in it, and the join and
-    # the windows share its shuffle
-    base = cut_full_buckets(_bucketed(df, bucket), keys, order).withColumn(
-        "_part", F.struct(*keys, BUCKET))
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = base.groupBy("_part").agg(
-        *[a.bucket_agg(order_struct).alias(f"_s{i}") for i, a in enumerate(aggs)])
-    w_prev = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy(
-        f"_part.{BUCKET}").rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = summary.select(
-        "_part", *[a.prefix(F.col(f"_s{i}"), w_prev).alias(f"_p{i}") for i, a in enumerate(aggs)])
-    joined = _join_parts(base, prefixes, [*keys, BUCKET])
-    w_rank = Window.partitionBy("_part").orderBy(*order)
+    # without buckets, a key with many rows makes its group full: keys need not be counted one by one
+    placed = _bucketed(df, F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(KEY_GROUPS)) if bucket is None else bucket)
+    base = cut_full_buckets(placed, [] if bucket is None else keys, order)
+    whole = bucket is None and base is placed
+    if whole:  # nothing comes before a key's only bucket
+        joined = base.withColumns({f"_p{i}": F.lit(None) for i in range(len(aggs))})
+    else:
+        # one column for key and bucket: null keys are equal in it, and the join and
+        # the windows share its shuffle
+        base = base.withColumn("_part", F.struct(*keys, BUCKET))
+        order_struct = F.struct(*[F.col(c) for c in order])
+        summary = base.groupBy("_part").agg(
+            *[a.bucket_agg(order_struct).alias(f"_s{i}") for i, a in enumerate(aggs)])
+        w_prev = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy(
+            f"_part.{BUCKET}").rowsBetween(Window.unboundedPreceding, -1)
+        prefixes = summary.select(
+            "_part", *[a.prefix(F.col(f"_s{i}"), w_prev).alias(f"_p{i}") for i, a in enumerate(aggs)])
+        if bucket is None:  # few keys have an earlier bucket
+            prefixes = prefixes.where(" or ".join(f"_p{i} is not null" for i in range(len(aggs))))
+        joined = _join_parts(base, prefixes, [*keys, BUCKET], "left" if bucket is None else "inner")
+    w_rank = Window.partitionBy(*(keys if whole else ["_part"])).orderBy(*order)
     w_run = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = [(F.row_number().over(w_rank) - F.rank().over(w_rank)).cast("long").alias(copy_out)] \
         if copy_out else []

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from rillet.operators import scan
-from rillet.operators.scan import BUCKET, RowCount, RunningSum, cut_full_buckets, occurrence_count, ordered_scan
-from rillet.plans import feeds, scores
+from rillet.operators.scan import (BUCKET, RowCount, RunningConcat, RunningFirst, RunningMax, RunningSum,
+                                    cut_full_buckets, occurrence_count, ordered_scan)
+from rillet.plans import documents, feeds, scores
 from rillet.sources.tables import spread_rows
 
 
@@ -90,3 +91,34 @@ def test_only_frequent_keys_are_counted_in_buckets(spark, crowded, monkeypatch,
     often = got.where("word = 'often'").orderBy("id").select("running_count").collect()
     assert [r[0] for r in often] == list(range(1, len(often) + 1))
     assert got.where("word != 'often' and running_count != 1").isEmpty()
+
+
+@pytest.mark.parametrize("most_rows", [50, 1 << 22])
+def test_scans_without_buckets_join_only_if_a_key_is_frequent(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(scan, "MOST_ROWS", most_rows)
+    rows = [(None if i % 5 == 0 else "often" if i % 2 else str(i), i // 2, None if i % 7 == 0 else i) for i in range(900)]
+    rows += rows[:90]
+    df = spark.createDataFrame(rows, "word string, at long, value long").repartition(5)
+    got = ordered_scan(df, ["word"], ["at", "value"], None, [
+        RowCount("n"), RunningSum("total", F.col("value")), RunningFirst("first", F.struct("at", "value")),
+        RunningMax("most", F.struct("value", "at")), RunningConcat("text", F.col("value").cast("string"))])
+    assert ("Join" in got._jdf.queryExecution().optimizedPlan().toString()) == (most_rows == 50)
+
+    expected, before = [], {}
+    for word, at, value in sorted(rows, key=lambda r: (r[1], r[2] is not None, r[2] or 0)):
+        own = before.setdefault(word, [])
+        own.append((at, value))
+        values = [v for _, v in own if v is not None]
+        most = max(((v, a) for a, v in own), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+        expected.append((word, at, value, len(own), sum(values) if values else None, own[0], most,
+                         "".join(map(str, values))))
+    found = [tuple(tuple(v) if isinstance(v, tuple) else v for v in r) for r in got.drop(BUCKET).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert ordered_scan(df.limit(0), ["word"], ["at"], None, [RowCount("n")]).collect() == []
+
+
+@pytest.mark.parametrize("most_rows", [20, 1 << 22])
+def test_running_counts_over_documents(spark, sf_small, monkeypatch, most_rows):
+    monkeypatch.setattr(scan, "MOST_ROWS", most_rows)
+    got = documents.document_word_running_count(spark, sf_small)
+    assert_same(got, duck(sf_small), documents.DOCUMENT_WORD_RUNNING_COUNT_SQL)
