@@ -41,6 +41,16 @@ def test_running_word_count_stream_equals_batch(spark, split_dir, tmp_path):
     assert again == streamed
 
 
+def test_running_word_count_reads_ingested_lines_once(spark, split_dir, tmp_path, monkeypatch):
+    """The words are counted and numbered from one scan and one shuffle of the lines."""
+    counted, publish = [], jobs.publish
+    monkeypatch.setattr(jobs, "publish", lambda result, path: counted.append(result) or publish(result, path))
+    got = jobs.socket_word_count(spark, split_dir, out_dir=str(tmp_path / "job"), files_per_batch=1)
+    assert rows(got) == rows(counted[0])
+    plan = counted[0]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_stream_replays_in_several_batches(spark, split_dir, tmp_path):
     out = str(tmp_path / "batches")
     jobs.stream_word_totals(spark, split_dir, out_dir=out, files_per_batch=1)
